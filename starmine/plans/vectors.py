@@ -15,6 +15,7 @@ from starmine.operators.evaluation import class_report, holdout_split
 from starmine.operators.gaussian import fit_gaussian_nb, predict_gaussian_nb
 from starmine.operators.kmeans import assign, centroid_table, kmeans
 from starmine.operators.vectors import valid_vectors
+from starmine.operators.ward import flat_clusters, micro_clusters, top_levels, ward_linkage
 from starmine.plans import hotel as H
 from starmine.session import new_run_dir
 from starmine.sources.tables import read_table
@@ -134,3 +135,38 @@ def guest_segment_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
             "avg_nights",
         )
     )
+
+
+# ---- Ward hierarchy ---------------------------------------------------------------------
+
+
+def guest_ward_linkage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The full Ward merge tree of the valid guest vectors."""
+    return ward_linkage(vectors(spark, data_dir), "cust_id", "features", DIM).checkpoint()
+
+
+def guest_ward_cut(spark: SparkSession, data_dir: str, k: int = 2) -> DataFrame:
+    points = vectors(spark, data_dir)
+    linkage = ward_linkage(points, "cust_id", "features", DIM).checkpoint()
+    return flat_clusters(linkage, points.select("cust_id"), "cust_id", k)
+
+
+def guest_ward_top_levels(spark: SparkSession, data_dir: str, levels: int = 5) -> DataFrame:
+    linkage = ward_linkage(vectors(spark, data_dir), "cust_id", "features", DIM).checkpoint()
+    return top_levels(linkage, levels)
+
+
+def guest_ward_approx(spark: SparkSession, data_dir: str, k: int = 2, grid_levels: int = 3) -> DataFrame:
+    """Ward clustering of many vectors through grid micro-clusters.
+
+    Points are reduced to at most grid_levels^8 weighted cells in one aggregate; the cells
+    are clustered by exact weighted Ward and the tree cut into at most ``k`` clusters, which
+    every point inherits from its cell. Returns ``(cust_id, micro_cluster, cluster,
+    n_clusters)``.
+    """
+    points = vectors(spark, data_dir)
+    cells, assigned = micro_clusters(points, "cust_id", "features", DIM, grid_levels)
+    cells = cells.checkpoint()
+    linkage = ward_linkage(cells, "cell", "centroid", DIM, weight_col="size").checkpoint()
+    cut = flat_clusters(linkage, cells.select("cell"), "cell", k)
+    return assigned.join(cut, "cell").select("cust_id", F.col("cell").alias("micro_cluster"), "cluster", "n_clusters")
