@@ -33,28 +33,50 @@ def kmeans(
     shared_dir(points.sparkSession)
     centres = [list(map(float, c)) for c in start]
     k, dim = len(centres), len(centres[0])
-    fixed = points.select(col).checkpoint()
+    # Checkpointed for a fixed input that survives lost executors, cached for fast rereads.
+    fixed = points.select(col).checkpoint().persist()
     iterations = 0
-    for iterations in range(1, max_iter + 1):
-        cluster, _ = nearest(col, centres)
-        rows = (
-            fixed.select(cluster.alias("_c"), col)
-            .groupBy("_c")
-            .agg(*[F.avg(F.col(col)[j]).alias(f"m{j}") for j in range(dim)])
-            .collect()
-        )
-        new = [list(c) for c in centres]
-        for r in rows:
-            new[r["_c"] - 1] = [r[f"m{j}"] for j in range(dim)]
-        moved = any(
-            abs(n - o) > atol + rtol * abs(n) for nc, oc in zip(new, centres) for n, o in zip(nc, oc)
-        )
-        centres = new
-        if not moved:
-            break
+    try:
+        for iterations in range(1, max_iter + 1):
+            new = _next_centres(fixed, col, centres, k, dim)
+            moved = any(
+                abs(n - o) > atol + rtol * abs(n) for nc, oc in zip(new, centres) for n, o in zip(nc, oc)
+            )
+            centres = new
+            if not moved:
+                break
+    finally:
+        fixed.unpersist()
     return centres, iterations
 
 
+# Up to this many clusters an iteration is one global aggregate of per-cluster sums.
+CONDITIONAL_SUMS_MAX_K = 16
+
+
+def _next_centres(points: DataFrame, col: str, centres: list[list[float]], k: int, dim: int) -> list[list[float]]:
+    """Mean of the points nearest to each centre; a centre with no points stays."""
+    cluster, _ = nearest(col, centres)
+    assigned = points.select(cluster.alias("_c"), col)
+    new = [list(c) for c in centres]
+    if k <= CONDITIONAL_SUMS_MAX_K:
+        # One partial aggregate per task and a final merge of k x (d + 1) numbers: no shuffle by key.
+        aggs = []
+        for i in range(1, k + 1):
+            mine = F.col("_c") == i
+            aggs.append(F.count_if(mine).alias(f"n{i}"))
+            aggs += [F.sum(F.when(mine, F.col(col)[j])).alias(f"s{i}_{j}") for j in range(dim)]
+        row = assigned.agg(*aggs).first()
+        for i in range(1, k + 1):
+            if row[f"n{i}"]:
+                new[i - 1] = [row[f"s{i}_{j}"] / row[f"n{i}"] for j in range(dim)]
+        return new
+    rows = assigned.groupBy("_c").agg(*[F.avg(F.col(col)[j]).alias(f"m{j}") for j in range(dim)]).collect()
+    for r in rows:
+        new[r["_c"] - 1] = [r[f"m{j}"] for j in range(dim)]
+    return new
+
+
 def assign(points: DataFrame, col: str, centres: Sequence[Sequence[float]]) -> DataFrame:
     """Add ``cluster`` (from 1) and ``distance`` to the nearest centroid."""
     cluster, d2 = nearest(col, centres)

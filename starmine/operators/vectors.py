@@ -41,12 +41,13 @@ def squared_distance(col: str, centre: Sequence[float]) -> Column:
 
 
 def nearest(col: str, centres: Sequence[Sequence[float]]) -> tuple[Column, Column]:
-    """(index from 1, squared distance) of the nearest centre; ties go to the lower index."""
-    best_i = F.lit(1)
-    best_d = squared_distance(col, centres[0])
-    for i, c in enumerate(centres[1:], start=2):
-        d = squared_distance(col, c)
-        closer = d < best_d
-        best_i = F.when(closer, F.lit(i)).otherwise(best_i)
-        best_d = F.when(closer, d).otherwise(best_d)
+    """(index from 1, squared distance) of the nearest centre; ties go to the lower index.
+
+    The expression grows linearly with the number of centres: the minimum is a ``least``
+    over the distances and the index the first position holding it.
+    """
+    dists = [squared_distance(col, c) for c in centres]
+    best_d = F.least(*dists) if len(dists) > 1 else dists[0]
+    best_i = F.array_position(F.array(*dists), best_d).cast("int")
     return best_i, best_d
+
