@@ -25,7 +25,7 @@ class GaussianModel:
 
 
 def fit_gaussian_nb(df: DataFrame, col: str, label: str, dim: int, var_smoothing: float = 1e-9) -> GaussianModel:
-    xs = [F.col(col)[j] for j in range(dim)]
+    xs = [F.get(F.col(col), j) for j in range(dim)]
     per_class = (
         df.groupBy(label)
         .agg(F.count(F.lit(1)).alias("_n"), *[F.avg(x).alias(f"m{j}") for j, x in enumerate(xs)],
@@ -47,7 +47,7 @@ def fit_gaussian_nb(df: DataFrame, col: str, label: str, dim: int, var_smoothing
 def joint_log_likelihood(model: GaussianModel, col: str, i: int) -> Column:
     s = F.lit(model.log_priors[i])
     for j, (m, v) in enumerate(zip(model.means[i], model.variances[i])):
-        d = F.col(col)[j] - F.lit(m)
+        d = F.get(F.col(col), j) - F.lit(m)
         s = s + F.lit(-0.5 * math.log(2.0 * math.pi * v)) - d * d / F.lit(2.0 * v)
     return s
 

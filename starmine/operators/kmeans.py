@@ -65,13 +65,13 @@ def _next_centres(points: DataFrame, col: str, centres: list[list[float]], k: in
         for i in range(1, k + 1):
             mine = F.col("_c") == i
             aggs.append(F.count_if(mine).alias(f"n{i}"))
-            aggs += [F.sum(F.when(mine, F.col(col)[j])).alias(f"s{i}_{j}") for j in range(dim)]
+            aggs += [F.sum(F.when(mine, F.get(F.col(col), j))).alias(f"s{i}_{j}") for j in range(dim)]
         row = assigned.agg(*aggs).first()
         for i in range(1, k + 1):
             if row[f"n{i}"]:
                 new[i - 1] = [row[f"s{i}_{j}"] / row[f"n{i}"] for j in range(dim)]
         return new
-    rows = assigned.groupBy("_c").agg(*[F.avg(F.col(col)[j]).alias(f"m{j}") for j in range(dim)]).collect()
+    rows = assigned.groupBy("_c").agg(*[F.avg(F.get(F.col(col), j)).alias(f"m{j}") for j in range(dim)]).collect()
     for r in rows:
         new[r["_c"] - 1] = [r[f"m{j}"] for j in range(dim)]
     return new

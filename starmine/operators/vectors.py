@@ -2,6 +2,8 @@
 
 Vector arithmetic is unrolled into one column expression per coordinate, so it stays inside
 whole-stage code generation instead of going through higher-order array functions.
+Coordinates are read with ``get``, which gives null past the end of an array: Catalyst may
+evaluate an expression on a row before the filter that drops short vectors.
 """
 
 from __future__ import annotations
@@ -28,14 +30,14 @@ def valid_vectors(df: DataFrame, col: str, dim: int) -> tuple[DataFrame, DataFra
 
 
 def coords(col: str, dim: int) -> list[Column]:
-    return [F.col(col)[j] for j in range(dim)]
+    return [F.get(F.col(col), j) for j in range(dim)]
 
 
 def squared_distance(col: str, centre: Sequence[float]) -> Column:
     """Squared Euclidean distance of a vector column to a literal point."""
     total = None
     for j, c in enumerate(centre):
-        d = F.col(col)[j] - F.lit(float(c))
+        d = F.get(F.col(col), j) - F.lit(float(c))
         total = d * d if total is None else total + d * d
     return total
 
