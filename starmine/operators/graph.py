@@ -5,8 +5,8 @@ hash-partitioned by source once; each step joins them to the current ranks, sums
 inflow per destination (a partial aggregate, so a vertex referred to from everywhere is
 combined map-side) and mixes in the dangling mass and the teleport term. The driver holds
 only the loop counter and two scalars per step: the L1 change and the next dangling mass,
-both from one aggregate. Ranks are cached each step and checkpointed to the shared folder
-every few steps, which bounds the lineage and lets a lost executor recompute from there.
+both from one aggregate. Ranks are cached each step and written to the shared folder every
+few steps, which bounds the lineage and lets a lost executor recompute from there.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmine.session import shared_dir
+from starmine.session import Materialiser, shared_dir
 
 
 def graph_edges(vertices: DataFrame, pairs: DataFrame, vertex: str = "node") -> tuple[DataFrame, DataFrame]:
@@ -61,6 +61,7 @@ def pagerank(
     """
     spark = vertices.sparkSession
     shared_dir(spark)
+    keep = Materialiser(spark, "pagerank")
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     degrees = out_degrees(vertices, edges, vertex).repartition(parts, "node").checkpoint()
     n = degrees.count()
@@ -82,7 +83,7 @@ def pagerank(
             F.col("r").alias("_old"),
             (damping * (F.coalesce("_in", F.lit(0.0)) + dangling_mass / n) + (1.0 - damping) / n).alias("r"),
         )
-        new = new.checkpoint() if step % checkpoint_every == 0 else new.persist()
+        new = keep(new) if step % checkpoint_every == 0 else new.persist()
         stats = new.agg(
             F.sum(F.abs(F.col("r") - F.col("_old"))).alias("l1"),
             F.sum(F.when(F.col("dangling"), F.col("r")).otherwise(0.0)).alias("d"),

@@ -48,3 +48,23 @@ def local_session(cores: int = 8, app: str = "starmine", **conf: str) -> SparkSe
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     return spark
+
+
+class Materialiser:
+    """Writes intermediate tables of one run as Parquet under the shared folder.
+
+    Reading a written table back starts a fresh plan with no lineage, which iterative jobs
+    need once per iteration; unlike ``DataFrame.checkpoint()`` it also carries no plan
+    metadata of earlier iterations, which made long loops slow down.
+    """
+
+    def __init__(self, spark: SparkSession, name: str):
+        self.spark = spark
+        self.root = new_run_dir(spark, name)
+        self.count = 0
+
+    def __call__(self, df):
+        self.count += 1
+        path = f"{self.root}/t{self.count:05d}"
+        df.write.parquet(path)
+        return self.spark.read.parquet(path)
