@@ -11,6 +11,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmine.operators.joins import bounded
+
 
 def key_check(df: DataFrame, key: str) -> DataFrame:
     """Keys that are null or appear in more than one row.
@@ -76,3 +78,23 @@ def split_quarantine(
     clean = tagged.filter(~bad).drop("reason")
     quarantined = tagged.filter(bad)
     return clean, quarantined
+
+
+def reference_flags(df: DataFrame, references: Mapping[str, DataFrame]) -> tuple[DataFrame, F.Column]:
+    """Add one ``_known_<column>`` flag per foreign key and return the failure reason.
+
+    Each dimension's distinct keys are left-joined on its foreign key column; the key set is
+    broadcast when a row count shows it is small, and shuffle-joined otherwise. The rows
+    themselves are never regrouped, so an expensive upstream aggregate runs once. The
+    returned column lists ``unknown_<column>`` for every non-null key that matched nothing.
+    """
+    out = df
+    reasons = []
+    for col, dim in references.items():
+        flag = f"_known_{col}"
+        keys = dim.select(F.col(dim.columns[0]).cast("long").alias(f"_key_{col}")).filter(
+            F.col(f"_key_{col}").isNotNull()
+        ).distinct().withColumn(flag, F.lit(True))
+        out = out.join(bounded(keys), out[col].cast("long") == F.col(f"_key_{col}"), "left").drop(f"_key_{col}")
+        reasons.append(F.when(F.col(col).isNotNull() & F.col(flag).isNull(), F.lit(f"unknown_{col}")))
+    return out, F.concat_ws(";", *reasons)

@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 
 from starmine.functions.columns import capitalise_first, date_key
 from starmine.functions.schema import schema
-from starmine.operators.checks import key_check, missing_references, split_quarantine
+from starmine.operators.checks import reference_flags
 from starmine.operators.olap import labelled_cube, rollup
 from starmine.operators.versions import AMBIGUOUS, pick_version
 from starmine.operators.warehouse import Warehouse
@@ -177,17 +177,17 @@ def resolve_bookings(picked: DataFrame, src: HotelSources) -> tuple[DataFrame, D
     """Split picked booking versions into (loaded, quarantined).
 
     A booking is quarantined when its winning rows differ (``_ambiguous``) or when a non-null
-    customer, hotel, room or employee key matches no source row. Loaded rows keep every
-    staged column and gain the integer date keys.
+    customer, hotel, room or employee key matches no source row; the reason names every
+    failure. Loaded rows keep every staged column and gain the integer date keys.
     """
-    failures = missing_references(picked, "booking_id", src.reference_keys())
-    clean, quarantined = split_quarantine(
-        picked, "booking_id", failures, extra_reasons=[(F.col(AMBIGUOUS), "ambiguous_version")]
-    )
-    clean = clean.drop(AMBIGUOUS).withColumns(
+    flagged, unknown = reference_flags(picked, src.reference_keys())
+    reason = F.concat_ws(";", F.when(F.col(AMBIGUOUS), F.lit("ambiguous_version")), unknown)
+    tagged = flagged.withColumn("reason", reason).drop(*[c for c in flagged.columns if c.startswith("_known_")])
+    bad = F.col("reason") != ""
+    clean = tagged.filter(~bad).drop("reason", AMBIGUOUS).withColumns(
         {"checkin_date_id": date_key("checkin_date"), "checkout_date_id": date_key("checkout_date")}
     )
-    return clean, quarantined.drop(AMBIGUOUS)
+    return clean, tagged.filter(bad).drop(AMBIGUOUS)
 
 
 def kept_bookings(src: HotelSources, latest: bool = False) -> tuple[DataFrame, DataFrame]:
