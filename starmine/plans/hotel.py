@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 from starmine.functions.columns import capitalise_first, date_key
 from starmine.functions.schema import schema
 from starmine.operators.checks import reference_flags
+from starmine.operators.joins import bounded
 from starmine.operators.olap import labelled_cube, rollup
 from starmine.operators.versions import AMBIGUOUS, pick_version
 from starmine.operators.warehouse import Warehouse
@@ -310,17 +311,18 @@ def _revenue(name: str = "total_revenue") -> Column:
 
 
 def with_hotels(fact: DataFrame, hotel_list: DataFrame) -> DataFrame:
-    """Attach hotels. The list is a fixed-size source (hundreds of rows), so it is broadcast."""
-    return fact.join(F.broadcast(hotel_list), "hotel_id")
+    """Attach hotels; the list is broadcast after a row count shows it is small."""
+    return fact.join(bounded(hotel_list), "hotel_id")
 
 
 def with_rooms(fact: DataFrame, room_list: DataFrame) -> DataFrame:
-    """Attach rooms, a fixed-size source list (thousands of rows), broadcast."""
-    return fact.join(F.broadcast(room_list), "room_id")
+    """Attach rooms; the list is broadcast after a row count shows it is small."""
+    return fact.join(bounded(room_list), "room_id")
 
 
 def with_calendar(fact: DataFrame, dim_date: DataFrame) -> DataFrame:
-    """Attach the check-in day. The calendar holds one row per day of the booking span."""
+    """Attach the check-in day. The calendar holds one row per day of the booking span, a
+    size bounded by the span rather than by the bookings, so it is broadcast."""
     return fact.join(F.broadcast(dim_date), fact["checkin_date_id"] == dim_date["date_id"])
 
 
