@@ -50,12 +50,23 @@ def gaussian_predictions(split: DataFrame) -> DataFrame:
     return predict_gaussian_nb(test, model, "features").select("cust_id", "label", F.col("predicted").cast("int"))
 
 
-def tree_predictions(split: DataFrame, max_bins: int = 1024) -> DataFrame:
-    """MLlib's entropy tree at its depth limit (30), with many bins for near-exact thresholds."""
+# Bins of the vector tree: at least the training rows make every distinct value a candidate
+# threshold; the cap bounds the per-node statistics for very large training sets.
+TREE_MAX_BINS = 16384
+
+
+def tree_predictions(split: DataFrame) -> DataFrame:
+    """MLlib's entropy tree grown to its depth limit (30).
+
+    With at least as many bins as training rows, split candidates are taken from every
+    distinct value over the full training set, so thresholds are exact up to the bin cap.
+    """
     data = split.select("cust_id", "split", F.col("label").cast("double").alias("y"), array_to_vector("features").alias("x"))
+    train = data.filter(F.col("split") == "train")
+    bins = max(32, min(train.count(), TREE_MAX_BINS))
     tree = DecisionTreeClassifier(
-        featuresCol="x", labelCol="y", impurity="entropy", maxDepth=30, maxBins=max_bins, minInstancesPerNode=1, seed=SEED
-    ).fit(data.filter(F.col("split") == "train"))
+        featuresCol="x", labelCol="y", impurity="entropy", maxDepth=30, maxBins=bins, minInstancesPerNode=1, seed=SEED
+    ).fit(train)
     pred = tree.transform(data.filter(F.col("split") == "test"))
     return pred.select("cust_id", F.col("y").cast("int").alias("label"), F.col("prediction").cast("int").alias("predicted"))
 
