@@ -25,6 +25,7 @@ from starmine.operators.joins import bounded
 from starmine.operators.ranking import row_numbers
 from starmine.operators.versions import pick_version
 from starmine.operators.warehouse import Warehouse
+from starmine.plans.hotel import unique_source_rows
 from starmine.session import new_run_dir
 from starmine.sources.tables import read_table
 
@@ -109,10 +110,13 @@ def college_warehouse(spark: SparkSession, root: str | None = None) -> Warehouse
 def load_college_warehouse(wh: Warehouse, src: CollegeSources) -> DataFrame:
     """Write the three dimensions, quarantine bad enrolments, then write the fact.
 
-    Every table is written as a complete snapshot, so a rerun writes the same tables again.
+    Student and course keys are checked first (null or conflicting keys are quarantined);
+    every table is written as a complete snapshot, so a rerun writes the same tables again.
     """
-    wh.write_snapshot("dim_student", src.student_feed)
-    wh.write_snapshot("dim_course", src.course_list)
+    for table, source, key in (("dim_student", src.student_feed, "student_id"), ("dim_course", src.course_list, "course_id")):
+        good, bad = unique_source_rows(source, key)
+        wh.quarantine(table, bad, [key])
+        wh.write_snapshot(table, good)
     wh.write_snapshot("dim_time", time_dimension(src.grade_feed))
     clean, quarantined = resolve_enrolments(src)
     wh.quarantine("fact_enrollment", quarantined, ENROLMENT_KEYS)
