@@ -80,21 +80,36 @@ def split_quarantine(
     return clean, quarantined
 
 
-def reference_flags(df: DataFrame, references: Mapping[str, DataFrame]) -> tuple[DataFrame, F.Column]:
-    """Add one ``_known_<column>`` flag per foreign key and return the failure reason.
+def reference_key_sets(references: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """Distinct keys of each dimension, prepared for :func:`reference_flags`.
 
-    Each dimension's distinct keys are left-joined on its foreign key column; the key set is
-    broadcast when a row count shows it is small, and shuffle-joined otherwise. The rows
-    themselves are never regrouped, so an expensive upstream aggregate runs once. The
-    returned column lists ``unknown_<column>`` for every non-null key that matched nothing.
+    Each set is broadcast when a row count shows it is small, else left for a shuffle join.
+    Preparing them once lets repeated checks (one per micro-batch) skip the counts.
     """
-    out = df
-    reasons = []
+    prepared = {}
     for col, dim in references.items():
-        flag = f"_known_{col}"
         keys = dim.select(F.col(dim.columns[0]).cast("long").alias(f"_key_{col}")).filter(
             F.col(f"_key_{col}").isNotNull()
-        ).distinct().withColumn(flag, F.lit(True))
-        out = out.join(bounded(keys), out[col].cast("long") == F.col(f"_key_{col}"), "left").drop(f"_key_{col}")
-        reasons.append(F.when(F.col(col).isNotNull() & F.col(flag).isNull(), F.lit(f"unknown_{col}")))
+        ).distinct().withColumn(f"_known_{col}", F.lit(True))
+        prepared[col] = bounded(keys)
+    return prepared
+
+
+def reference_flags(
+    df: DataFrame, references: Mapping[str, DataFrame], prepared: Mapping[str, DataFrame] | None = None
+) -> tuple[DataFrame, F.Column]:
+    """Add one ``_known_<column>`` flag per foreign key and return the failure reason.
+
+    Each dimension's distinct keys are left-joined on its foreign key column (see
+    :func:`reference_key_sets`). The rows themselves are never regrouped, so an expensive
+    upstream aggregate runs once. The returned column lists ``unknown_<column>`` for every
+    non-null key that matched nothing.
+    """
+    prepared = prepared if prepared is not None else reference_key_sets(references)
+    out = df
+    reasons = []
+    for col in references:
+        keys = prepared[col]
+        out = out.join(keys, out[col].cast("long") == keys[f"_key_{col}"], "left").drop(f"_key_{col}")
+        reasons.append(F.when(F.col(col).isNotNull() & F.col(f"_known_{col}").isNull(), F.lit(f"unknown_{col}")))
     return out, F.concat_ws(";", *reasons)

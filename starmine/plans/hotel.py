@@ -174,14 +174,16 @@ def uppercase_hotel_names(hotel_list: DataFrame) -> DataFrame:
 # ---- booking fact -----------------------------------------------------------------------
 
 
-def resolve_bookings(picked: DataFrame, src: HotelSources) -> tuple[DataFrame, DataFrame]:
+def resolve_bookings(
+    picked: DataFrame, src: HotelSources, keys: dict[str, DataFrame] | None = None
+) -> tuple[DataFrame, DataFrame]:
     """Split picked booking versions into (loaded, quarantined).
 
     A booking is quarantined when its winning rows differ (``_ambiguous``) or when a non-null
     customer, hotel, room or employee key matches no source row; the reason names every
     failure. Loaded rows keep every staged column and gain the integer date keys.
     """
-    flagged, unknown = reference_flags(picked, src.reference_keys())
+    flagged, unknown = reference_flags(picked, src.reference_keys(), keys)
     reason = F.concat_ws(";", F.when(F.col(AMBIGUOUS), F.lit("ambiguous_version")), unknown)
     tagged = flagged.withColumn("reason", reason).drop(*[c for c in flagged.columns if c.startswith("_known_")])
     bad = F.col("reason") != ""
@@ -191,14 +193,16 @@ def resolve_bookings(picked: DataFrame, src: HotelSources) -> tuple[DataFrame, D
     return clean, tagged.filter(bad).drop(AMBIGUOUS)
 
 
-def kept_bookings(src: HotelSources, latest: bool = False) -> tuple[DataFrame, DataFrame]:
+def kept_bookings(
+    src: HotelSources, latest: bool = False, keys: dict[str, DataFrame] | None = None
+) -> tuple[DataFrame, DataFrame]:
     """Staged bookings resolved to one version per booking, split into (loaded, quarantined).
 
     ``latest=False`` keeps the first arrival (the insert-only fact), ``latest=True`` the
     latest version (corrections applied). Exact repeats count once.
     """
     picked = pick_version(src.booking_feed, ["booking_id"], ["loaded_at"], latest=latest)
-    return resolve_bookings(picked, src)
+    return resolve_bookings(picked, src, keys)
 
 
 def booking_fact(src: HotelSources) -> DataFrame:

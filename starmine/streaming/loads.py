@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 
 from starmine.functions.columns import date_key
 from starmine.functions.schema import schema
+from starmine.operators.checks import reference_key_sets
 from starmine.operators.ranking import row_numbers
 from starmine.operators.versions import AMBIGUOUS, pick_version
 from starmine.operators.warehouse import Warehouse
@@ -75,11 +76,13 @@ def stream_booking_fact(
     stream = spark.readStream.schema(src.booking_feed.schema).option("maxFilesPerTrigger", files_per_trigger).parquet(feed_path)
 
     shared_dir(spark)
+    # Dimension key sets are static: checked and prepared once for every micro-batch.
+    keys = reference_key_sets(src.reference_keys())
 
     def merge(batch: DataFrame, epoch_id: int) -> None:
         batch = batch.persist()
         try:
-            clean, quarantined = H.kept_bookings(replace(src, booking_feed=batch))
+            clean, quarantined = H.kept_bookings(replace(src, booking_feed=batch), keys=keys)
             seen = wh.table("fact_booking").select("booking_id").unionByName(
                 wh.table("fact_booking__quarantine").select("booking_id")
             )
