@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from starmine.operators.binning import equal_frequency_bins, smooth
 from starmine.plans import hotel as H
-from starmine.plans.hotel_jobs import _kept_bookings_sql
+from starmine.plans.hotel_jobs import kept_bookings_sql
 
 
 def amounts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,7 +82,7 @@ def _series_sql(size: int, grouped: bool) -> str:
     """The binned and smoothed series, per hotel when ``grouped``."""
     part = "PARTITION BY hotel_id " if grouped else ""
     bin_keys = "hotel_id, bin" if grouped else "bin"
-    return _kept_bookings_sql() + f""",
+    return kept_bookings_sql() + f""",
 s AS (SELECT booking_id, hotel_id, CAST(total_amount AS DOUBLE) AS value FROM fact WHERE total_amount IS NOT NULL),
 r AS (SELECT *, row_number() OVER ({part}ORDER BY value, booking_id) AS rn, count(*) OVER ({part}) AS n FROM s),
 binned AS (SELECT *, (rn - 1) // {size} + 1 AS bin, (rn - 1) % {size} + 1 AS pos FROM r WHERE rn <= n - n % {size}),

@@ -19,7 +19,7 @@ from starmine.operators.association import (
 from starmine.operators.sketches import heavy_hitters
 from starmine.plans import hotel as H
 from starmine.sources.tables import read_table
-from starmine.plans.hotel_jobs import _kept_bookings_sql
+from starmine.plans.hotel_jobs import kept_bookings_sql
 from starmine.sources.text import parse_baskets, read_baskets
 
 # Itemsets whose support the support report states, one list per itemset.
@@ -147,4 +147,4 @@ GROUP BY p.hotel_id, item_a, item_b
 HAVING count(*) * 20 >= any_value(n_h)
 """
 
-HOTEL_AMENITY_PAIRS_SQL = _kept_bookings_sql() + ",\n" + BASKETS_CTE_SQL.replace("WITH b AS", "b AS", 1) + HOTEL_AMENITY_PAIRS_SQL_TEMPLATE
+HOTEL_AMENITY_PAIRS_SQL = kept_bookings_sql() + ",\n" + BASKETS_CTE_SQL.replace("WITH b AS", "b AS", 1) + HOTEL_AMENITY_PAIRS_SQL_TEMPLATE

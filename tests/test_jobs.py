@@ -157,18 +157,19 @@ def test_heavy_hitters_within_bounds(spark, sf001):
         assert abs(est - exact[item]) <= 0.01 * n
 
 
-def test_quantiles_within_rank_error(spark, sf0001):
+def test_quantiles_within_rank_error(spark, sf001):
     amounts = {}
-    for r in A.amounts(spark, sf0001).collect():
+    for r in A.amounts(spark, sf001).collect():
         amounts.setdefault(r["hotel_id"], []).append(r["value"])
-    for r in A.hotel_amount_quantiles_approx(spark, sf0001).collect():
+    for r in A.hotel_amount_quantiles_approx(spark, sf001).collect():
         vals = sorted(amounts[r["hotel_id"]])
         n = len(vals)
         assert r["n"] == n and r["q25"] <= r["q50"] <= r["q75"]
         for q, v in ((0.25, r["q25"]), (0.5, r["q50"]), (0.75, r["q75"])):
             first, last = vals.index(v) + 1, n - vals[::-1].index(v)
             target = math.ceil(q * n)
-            assert first - 0.01 * n <= target + 0.01 * n and last + 0.01 * n >= target - 0.01 * n
+            # Equal amounts share every position they cover: the value's span must reach the window.
+            assert first <= target + 0.01 * n and last >= target - 0.01 * n
 
 
 def test_distinct_guests_within_bounds(spark, sf0001):
