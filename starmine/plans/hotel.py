@@ -27,7 +27,7 @@ from starmine.operators.joins import bounded
 from starmine.operators.olap import labelled_cube, rollup
 from starmine.operators.versions import AMBIGUOUS, pick_version
 from starmine.operators.warehouse import Warehouse
-from starmine.session import new_run_dir
+from starmine.session import Materialiser, new_run_dir
 from starmine.sources.tables import read_table
 
 DIM_DATE = schema(
@@ -174,18 +174,22 @@ def uppercase_hotel_names(hotel_list: DataFrame) -> DataFrame:
 # ---- booking fact -----------------------------------------------------------------------
 
 
-def resolve_bookings(
+def tag_bookings(
     picked: DataFrame, src: HotelSources, keys: dict[str, DataFrame] | None = None
-) -> tuple[DataFrame, DataFrame]:
-    """Split picked booking versions into (loaded, quarantined).
+) -> DataFrame:
+    """Picked booking versions with a ``reason``: empty for a loadable booking.
 
-    A booking is quarantined when its winning rows differ (``_ambiguous``) or when a non-null
+    A booking fails when its winning rows differ (``_ambiguous``) or when a non-null
     customer, hotel, room or employee key matches no source row; the reason names every
-    failure. Loaded rows keep every staged column and gain the integer date keys.
+    failure.
     """
     flagged, unknown = reference_flags(picked, src.reference_keys(), keys)
     reason = F.concat_ws(";", F.when(F.col(AMBIGUOUS), F.lit("ambiguous_version")), unknown)
-    tagged = flagged.withColumn("reason", reason).drop(*[c for c in flagged.columns if c.startswith("_known_")])
+    return flagged.withColumn("reason", reason).drop(*[c for c in flagged.columns if c.startswith("_known_")])
+
+
+def split_tagged(tagged: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(loaded, quarantined); loaded rows keep every staged column and gain the date keys."""
     bad = F.col("reason") != ""
     clean = tagged.filter(~bad).drop("reason", AMBIGUOUS).withColumns(
         {"checkin_date_id": date_key("checkin_date"), "checkout_date_id": date_key("checkout_date")}
@@ -193,6 +197,13 @@ def resolve_bookings(
     return clean, tagged.filter(bad).drop(AMBIGUOUS)
 
 
+def resolve_bookings(
+    picked: DataFrame, src: HotelSources, keys: dict[str, DataFrame] | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """Split picked booking versions into (loaded, quarantined)."""
+    return split_tagged(tag_bookings(picked, src, keys))
+
+
 def kept_bookings(
     src: HotelSources, latest: bool = False, keys: dict[str, DataFrame] | None = None
 ) -> tuple[DataFrame, DataFrame]:
@@ -262,8 +273,11 @@ def load_booking_fact(wh: Warehouse, src: HotelSources) -> DataFrame:
     Bookings already in the fact or already quarantined are skipped, so a later version of a
     loaded booking never changes it and a rerun adds nothing.
     """
-    clean, quarantined = kept_bookings(src)
-    wh.quarantine("fact_booking", quarantined.drop(AMBIGUOUS), ["booking_id"])
+    # The version pick is the expensive step; it runs once and both outputs read its result.
+    picked = pick_version(src.booking_feed, ["booking_id"], ["loaded_at"], latest=False)
+    tagged = Materialiser(wh.spark, "booking_load")(tag_bookings(picked, src))
+    clean, quarantined = split_tagged(tagged)
+    wh.quarantine("fact_booking", quarantined, ["booking_id"])
     seen = wh.table("fact_booking__quarantine").select("booking_id")
     wh.append_unseen("fact_booking", clean.join(seen, "booking_id", "left_anti").select(*FACT_COLUMNS), ["booking_id"])
     return wh.table("fact_booking")
