@@ -14,7 +14,6 @@ first batch that holds the booking, and later versions are ignored.
 
 from __future__ import annotations
 
-from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,7 +27,7 @@ from starmine.operators.versions import AMBIGUOUS, pick_version
 from starmine.operators.warehouse import Warehouse
 from starmine.plans import college as C
 from starmine.plans import hotel as H
-from starmine.session import shared_dir
+from starmine.session import Materialiser, shared_dir
 
 ARRIVALS = schema(
     "booking_id bigint, checkin_date date, loaded_at timestamp_ntz, total_amount decimal(10,2), late boolean"
@@ -78,11 +77,13 @@ def stream_booking_fact(
     shared_dir(spark)
     # Dimension key sets are static: checked and prepared once for every micro-batch.
     keys = reference_key_sets(src.reference_keys())
+    keep = Materialiser(spark, "booking_stream")
 
     def merge(batch: DataFrame, epoch_id: int) -> None:
         batch = batch.persist()
         try:
-            clean, quarantined = H.kept_bookings(replace(src, booking_feed=batch), keys=keys)
+            picked = pick_version(batch, ["booking_id"], ["loaded_at"], latest=False)
+            clean, quarantined = H.split_tagged(keep(H.tag_bookings(picked, src, keys)))
             seen = wh.table("fact_booking").select("booking_id").unionByName(
                 wh.table("fact_booking__quarantine").select("booking_id")
             )
