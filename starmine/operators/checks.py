@@ -11,7 +11,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmine.operators.joins import bounded
 
 
 def key_check(df: DataFrame, key: str) -> DataFrame:
@@ -83,15 +82,15 @@ def split_quarantine(
 def reference_key_sets(references: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     """Distinct keys of each dimension, prepared for :func:`reference_flags`.
 
-    Each set is broadcast when a row count shows it is small, else left for a shuffle join.
-    Preparing them once lets repeated checks (one per micro-batch) skip the counts.
+    No join hint: Spark broadcasts a key set whose size estimate is under the broadcast
+    threshold and shuffle-joins it otherwise, and AQE revisits the choice with run-time sizes.
     """
     prepared = {}
     for col, dim in references.items():
         keys = dim.select(F.col(dim.columns[0]).cast("long").alias(f"_key_{col}")).filter(
             F.col(f"_key_{col}").isNotNull()
         ).distinct().withColumn(f"_known_{col}", F.lit(True))
-        prepared[col] = bounded(keys)
+        prepared[col] = keys
     return prepared
 
 

@@ -21,7 +21,6 @@ from starmine.functions.aggregates import mean_half_up
 from starmine.functions.columns import date_key
 from starmine.functions.schema import schema
 from starmine.operators.checks import missing_references, split_quarantine
-from starmine.operators.joins import bounded
 from starmine.operators.ranking import row_numbers
 from starmine.operators.versions import pick_version
 from starmine.operators.warehouse import Warehouse
@@ -130,13 +129,13 @@ def load_college_warehouse(wh: Warehouse, src: CollegeSources) -> DataFrame:
 def _star(fact: DataFrame, src: CollegeSources, students: bool = False, courses: bool = False, time: bool = False) -> DataFrame:
     """Inner-join the dimensions a report needs.
 
-    Courses are broadcast after a row count shows the list is small; the time dimension has
-    one row per term, so it is broadcast; students grow with the data and are shuffle-joined.
+    The time dimension has one row per term, so it is broadcast; courses and students are
+    left to Spark's size-based choice (broadcast under the threshold, sort-merge beyond).
     """
     out = fact
     if courses:
         courses_df = src.course_list.select("course_id", "course_name", F.col("department").alias("course_department"))
-        out = out.join(bounded(courses_df), "course_id")
+        out = out.join(courses_df, "course_id")
     if time:
         out = out.join(F.broadcast(time_dimension(src.grade_feed).select("time_id", "year", "semester")), "time_id")
     if students:

@@ -23,7 +23,6 @@ from pyspark.sql import types as T
 from starmine.functions.columns import capitalise_first, date_key
 from starmine.functions.schema import schema
 from starmine.operators.checks import reference_flags
-from starmine.operators.joins import bounded
 from starmine.operators.olap import labelled_cube, rollup
 from starmine.operators.versions import AMBIGUOUS, pick_version
 from starmine.operators.warehouse import Warehouse
@@ -329,13 +328,14 @@ def _revenue(name: str = "total_revenue") -> Column:
 
 
 def with_hotels(fact: DataFrame, hotel_list: DataFrame) -> DataFrame:
-    """Attach hotels; the list is broadcast after a row count shows it is small."""
-    return fact.join(bounded(hotel_list), "hotel_id")
+    """Attach hotels. No hint: Spark broadcasts the list when its size estimate is under the
+    broadcast threshold and sort-merge joins it beyond that (AQE re-checks at run time)."""
+    return fact.join(hotel_list, "hotel_id")
 
 
 def with_rooms(fact: DataFrame, room_list: DataFrame) -> DataFrame:
-    """Attach rooms; the list is broadcast after a row count shows it is small."""
-    return fact.join(bounded(room_list), "room_id")
+    """Attach rooms; the join strategy is Spark's size-based choice, as for hotels."""
+    return fact.join(room_list, "room_id")
 
 
 def with_calendar(fact: DataFrame, dim_date: DataFrame) -> DataFrame:
