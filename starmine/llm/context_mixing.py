@@ -39,8 +39,9 @@ def bit_steps(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return gate, bit, slots
 
 
-def _logit(ones: np.ndarray, all_: np.ndarray) -> np.ndarray:
-    return np.log((ones + 0.05) / (all_ - ones + 0.05))
+def prediction(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
+    """What a counter that saw so many zeros and ones predicts, in the logistic domain."""
+    return np.clip(np.log((ones + 0.05) / (zeros + 0.05)), -12, 12)
 
 
 def _chance(x: np.ndarray) -> np.ndarray:
@@ -55,7 +56,7 @@ def count_steps(grams: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.nd
 
 
 def fit_weights(
-    grams: np.ndarray, times: np.ndarray, ones: np.ndarray, seen: np.ndarray, rate: float = 0.02, batch: int = 2048
+    grams: np.ndarray, times: np.ndarray, zeros: np.ndarray, ones: np.ndarray, rate: float = 0.02, batch: int = 2048
 ) -> np.ndarray:
     """Learn the mixing weights online, one small batch after the other.
 
@@ -67,7 +68,7 @@ def fit_weights(
     for at in range(0, len(order), batch):
         part = order[at : at + batch]
         gate, bit, slots = bit_steps(grams[part])
-        inputs = _logit(np.maximum(ones[slots] - bit, 0), np.maximum(seen[slots] - 1, 0))
+        inputs = prediction(np.maximum(zeros[slots] + bit - 1, 0), np.maximum(ones[slots] - bit, 0))
         miss = (bit - _chance((weights[gate] * inputs.transpose(1, 2, 0)).sum(-1))) * np.minimum(times[part], 100)
         mass = np.bincount(gate.ravel(), np.tile(np.minimum(times[part], 100), 8), 256) + 1
         for k in range(len(ORDERS)):

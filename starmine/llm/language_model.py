@@ -140,8 +140,8 @@ def fit_mixer(grams: DataFrame) -> cm.BitMixer:
     summed = _per_part(near, _count_steps, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
     counts = np.zeros(2 * cells)
     counts[np.asarray(summed.column("cell"))] = np.asarray(summed.column("n"))
-    ones, seen = counts[1::2].astype(np.float32), (counts[::2] + counts[1::2]).astype(np.float32)
-    tables = context.broadcast((ones, seen))
+    zeros, ones = counts[::2].astype(np.float32), counts[1::2].astype(np.float32)
+    tables = context.broadcast((zeros, ones))
 
     def weights(keys: np.ndarray, times: np.ndarray):
         own = cm.fit_weights(keys, times, *tables.value).ravel()
@@ -151,7 +151,7 @@ def fit_mixer(grams: DataFrame) -> cm.BitMixer:
     means = parts.groupBy("place").agg((F.sum("total") / F.sum("mass")).alias("mean")).toPandas().sort_values("place")
     start = np.full(256 * len(cm.ORDERS), 1 / len(cm.ORDERS))
     learned = means["mean"].to_numpy() if len(means) else start
-    mixer = cm.BitMixer(cm._logit(ones, seen).astype(np.float32), learned.reshape(256, -1))
+    mixer = cm.BitMixer(cm.prediction(zeros, ones), learned.reshape(256, -1))
     shared = context.broadcast(mixer)
 
     def outcomes(keys: np.ndarray, times: np.ndarray):
