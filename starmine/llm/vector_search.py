@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 QUERY_BLOCK = 4096
 SEGMENTS = (4, 16)
 CANDIDATE_ROWS = 1024
+# Pairs compared component by component at once.
+PAIRS = 2**15
 
 
 def whole_vectors(ids: pa.Array, vectors: pa.Array, scale: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -60,22 +62,26 @@ class Best:
         self.found = np.empty((3, 0))
 
     def add(self, ids: np.ndarray, matrix: np.ndarray) -> None:
-        for at in range(0, len(ids), CANDIDATE_ROWS):
-            self._add(ids[at : at + CANDIDATE_ROWS], matrix[at : at + CANDIDATE_ROWS])
+        at, rows = 0, CANDIDATE_ROWS if np.isfinite(self.floor).all() else 4 * self.k
+        while at < len(ids):  # a few rows first: they set floors that rule out most of the rest
+            self._add(ids[at : at + rows], matrix[at : at + rows])
+            at, rows = at + rows, min(2 * rows, CANDIDATE_ROWS)
 
     def _add(self, ids: np.ndarray, matrix: np.ndarray) -> None:
         coarse, fine = (segment_features(matrix, s) for s in SEGMENTS)
         slack = 1e-6 * (1 + np.abs(self.floor))  # the bounds are rounded, the scores are not
         least = np.where(np.isfinite(self.floor), self.floor - slack, -np.inf)
         q, c = np.nonzero(self.features[0] @ coarse.T >= least[:, None])
-        keep = np.einsum("ij,ij->i", self.features[1][q], fine[c]) >= least[q]
-        q, c = q[keep], c[keep]
-        keep = self.ids[q] != ids[c]
-        q, c = q[keep], c[keep]
-        score = np.einsum("ij,ij->i", self.queries[q], matrix[c])
-        keep = score >= self.floor[q]
-        new = np.vstack([q[keep], ids[c[keep]], score[keep]])
-        self.found = self._top(np.hstack([self.found, new]))
+        new = [self.found]
+        for at in range(0, len(q), PAIRS):
+            some, other = q[at : at + PAIRS], c[at : at + PAIRS]
+            keep = np.einsum("ij,ij->i", self.features[1][some], fine[other]) >= least[some]
+            keep &= self.ids[some] != ids[other]
+            some, other = some[keep], other[keep]
+            score = np.einsum("ij,ij->i", self.queries[some], matrix[other])
+            keep = score >= self.floor[some]
+            new.append(np.vstack([some[keep], ids[other[keep]], score[keep]]))
+        self.found = self._top(np.hstack(new))
         counts = np.bincount(self.found[0].astype(int), minlength=len(self.ids))
         last = np.cumsum(counts) - 1
         full = counts == self.k
