@@ -19,13 +19,9 @@ from pyspark.sql import functions as F
 
 from starmine.operators.joins import bounded
 
-# Itemsets larger than this have more than a million splits; rules refuse them explicitly.
-MAX_RULE_ITEMS = 20
-
-
 def _bit(mask: Column, i: Column) -> Column:
-    """Bit ``i`` of ``mask`` (masks stay below 2^MAX_RULE_ITEMS, exact in a double)."""
-    return F.pmod(F.floor(mask / F.pow(F.lit(2), i)), F.lit(2))
+    """Bit ``i`` of ``mask``."""
+    return F.getbit(mask, i)
 
 
 def min_count(n_baskets: int, numerator: int, denominator: int) -> int:
@@ -89,11 +85,8 @@ def association_rules(
     from the itemset table itself, since subsets of frequent itemsets are frequent. The
     confidence test is done on integer counts.
     """
-    largest = itemsets.agg(F.max(F.size("items"))).first()[0] or 0
-    if largest > MAX_RULE_ITEMS:
-        raise ValueError(f"an itemset of {largest} items has too many splits (limit {MAX_RULE_ITEMS})")
     z = itemsets.filter(F.size("items") >= 2).select(F.col("items").alias("z"), F.col("n_baskets").alias("n_z"))
-    masks = F.sequence(F.lit(1).cast("long"), F.pow(F.lit(2), F.size("z")).cast("long") - 2)
+    masks = F.sequence(F.lit(1).cast("long"), F.call_function("shiftleft", F.lit(1).cast("long"), F.size("z")) - 2)
     splits = z.select("z", "n_z", F.explode(masks).alias("_mask")).select(
         "z",
         "n_z",

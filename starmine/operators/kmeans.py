@@ -1,15 +1,16 @@
-"""Lloyd's k-means with given start centroids, one Spark aggregate per iteration.
+"""Lloyd's k-means with given start centroids, one Spark job per iteration.
 
-Each iteration assigns every point to its nearest centroid (a column expression over the
-k centroids, ties to the lower cluster) and averages the points per cluster in one grouped
-aggregate; only the k x d centroid coordinates reach the driver. An empty cluster keeps its
+In each iteration every task assigns its points to their nearest centroids (ties to the lower
+cluster) and adds them up per cluster; only these k x (d + 1) sums reach the driver. An empty cluster keeps its
 centroid. The points are checkpointed once, so every iteration rereads a fixed input.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,13 +33,12 @@ def kmeans(
     """
     shared_dir(points.sparkSession)
     centres = [list(map(float, c)) for c in start]
-    k, dim = len(centres), len(centres[0])
     # Checkpointed for a fixed input that survives lost executors, cached for fast rereads.
     fixed = points.select(col).checkpoint().persist()
     iterations = 0
     try:
         for iterations in range(1, max_iter + 1):
-            new = _next_centres(fixed, col, centres, k, dim)
+            new = _next_centres(fixed, centres)
             moved = any(
                 abs(n - o) > atol + rtol * abs(n) for nc, oc in zip(new, centres) for n, o in zip(nc, oc)
             )
@@ -50,31 +50,27 @@ def kmeans(
     return centres, iterations
 
 
-# Up to this many clusters an iteration is one global aggregate of per-cluster sums.
-CONDITIONAL_SUMS_MAX_K = 16
-
-
-def _next_centres(points: DataFrame, col: str, centres: list[list[float]], k: int, dim: int) -> list[list[float]]:
+def _next_centres(points: DataFrame, centres: list[list[float]]) -> list[list[float]]:
     """Mean of the points nearest to each centre; a centre with no points stays."""
-    cluster, _ = nearest(col, centres)
-    assigned = points.select(cluster.alias("_c"), col)
-    new = [list(c) for c in centres]
-    if k <= CONDITIONAL_SUMS_MAX_K:
-        # One partial aggregate per task and a final merge of k x (d + 1) numbers: no shuffle by key.
-        aggs = []
-        for i in range(1, k + 1):
-            mine = F.col("_c") == i
-            aggs.append(F.count_if(mine).alias(f"n{i}"))
-            aggs += [F.sum(F.when(mine, F.get(F.col(col), j))).alias(f"s{i}_{j}") for j in range(dim)]
-        row = assigned.agg(*aggs).first()
-        for i in range(1, k + 1):
-            if row[f"n{i}"]:
-                new[i - 1] = [row[f"s{i}_{j}"] / row[f"n{i}"] for j in range(dim)]
-        return new
-    rows = assigned.groupBy("_c").agg(*[F.avg(F.get(F.col(col), j)).alias(f"m{j}") for j in range(dim)]).collect()
-    for r in rows:
-        new[r["_c"] - 1] = [r[f"m{j}"] for j in range(dim)]
-    return new
+    old = np.array(centres)
+
+    def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((len(old), old.shape[1] + 1))
+        for batch in batches:
+            x = batch.column(0).flatten().to_numpy(zero_copy_only=False).reshape(-1, old.shape[1])
+            far = np.stack([((x - centre) ** 2).sum(axis=1) for centre in old])
+            own = far.argmin(axis=0)  # ties go to the lower cluster
+            for j in range(old.shape[1]):
+                total[:, j] += np.bincount(own, x[:, j], len(old))
+            total[:, -1] += np.bincount(own, minlength=len(old))
+        yield pa.RecordBatch.from_arrays([pa.array([total.ravel().tolist()])], ["sums"])
+
+    parts = [r["sums"] for r in points.mapInArrow(sums, "sums array<double>").collect()]
+    total = np.sum(parts, axis=0).reshape(len(old), -1) if parts else np.zeros((len(old), old.shape[1] + 1))
+    filled = total[:, -1] > 0
+    new = old.copy()
+    new[filled] = total[filled, :-1] / total[filled, -1:]
+    return new.tolist()
 
 
 def assign(points: DataFrame, col: str, centres: Sequence[Sequence[float]]) -> DataFrame:

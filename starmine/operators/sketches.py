@@ -9,6 +9,7 @@ is the number of item occurrences (Agarwal et al., "Mergeable summaries", 2012).
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -51,16 +52,20 @@ def _summarise(k: int, items_col: str):
 
 
 def heavy_hitters(
-    baskets: DataFrame, share: float, slack: float, k: int = 4096, items_col: str = "items"
+    baskets: DataFrame, share: float, slack: float, k: int | None = None, items_col: str = "items"
 ) -> DataFrame:
     """Items in at least ``share`` of the baskets, with an estimated basket count.
 
     Every item whose true share is at least ``share`` is reported, none below
     ``share - slack``, and each estimate is within ``slack`` x N of the truth, provided the
     counters' error bound T / (k + 1) stays within ``slack`` x N (checked; raise ``k`` for
-    baskets with more items). Returns ``(item, est_baskets)``.
+    baskets with more items). By default ``k`` follows the average basket size, which keeps the
+    bound at half the slack. Returns ``(item, est_baskets)``.
     """
     shared_dir(baskets.sparkSession)
+    if k is None:
+        average = baskets.agg(F.avg(F.greatest(F.size(items_col), F.lit(0)))).first()[0] or 0
+        k = max(4096, math.ceil(2 * average / slack))
     summaries = baskets.select(items_col).mapInPandas(_summarise(k, items_col), SUMMARY_SCHEMA)
     merged = summaries.groupBy("kind", "item").agg(F.sum("n").alias("n")).persist()
     try:

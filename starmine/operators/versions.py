@@ -84,3 +84,30 @@ def rows_at_first(df: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     firsts = df.groupBy(*keys).agg(F.min(order).alias("_first"))
     cond = [df[k].eqNullSafe(firsts[k]) for k in keys] + [df[order] == firsts["_first"]]
     return df.join(firsts, cond, "left_semi").distinct()
+
+
+def row_digest(*columns: str) -> F.Column:
+    """A 64-bit digest of the columns that tells nulls apart by their place."""
+    return F.xxhash64(*columns, *[F.isnull(c) for c in columns])
+
+
+def first_rows(df: DataFrame, key: str, order: str, columns: Sequence[str]) -> DataFrame:
+    """``key``, ``columns`` and ``_ambiguous`` of each key's row with the earliest ``order``.
+
+    The same pick as ``pick_version``, for reports that need few columns: whole rows are
+    compared by a 64-bit digest, so wide columns are read but neither shuffled nor sorted. Of
+    an ambiguous key the columns may come from any of the tied rows.
+    """
+    columns = [c for c in columns if c not in (key, order)]
+    versions = (
+        df.select(key, order, *columns, row_digest(*[c for c in df.columns if c not in (key, order)]).alias("_digest"))
+        .groupBy(key, order)
+        .agg(
+            (F.min("_digest") != F.max("_digest")).alias(AMBIGUOUS),
+            *[F.first(c).alias(c) for c in columns],
+        )
+    )
+    earliest = versions.groupBy(key).agg(
+        F.min(order).alias(order), *[F.min_by(c, order).alias(c) for c in [*columns, AMBIGUOUS]]
+    )
+    return earliest.select(key, order, *columns, AMBIGUOUS)

@@ -6,9 +6,9 @@ Two kinds of table are written:
   rows whose key the table does not hold yet, so a rerun, or a run resumed after a stop,
   adds nothing twice;
 * snapshot tables (upserted dimensions and facts): each merge writes a complete new version
-  under ``version=<n>``, then records it in the table's ``_versions`` log. Readers see the
-  newest recorded version, so a stopped write is never visible and an old version is never
-  overwritten while it is being read.
+  to a folder of its own, then records the folder in the table's ``_versions`` log. Readers
+  see the newest recorded version, so what a stopped write leaves behind is never visible and
+  never in the way of the next one, and no version is overwritten while it is being read.
 
 Quarantined rows go to ``<table>__quarantine`` with a ``reason`` column.
 """
@@ -16,6 +16,7 @@ Quarantined rows go to ``<table>__quarantine`` with a ``reason`` column.
 from __future__ import annotations
 
 import re
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -82,16 +83,16 @@ class Warehouse:
     def _log_path(self, table: str) -> str:
         return f"{self.path(table)}/_versions"
 
-    def current_version(self, table: str) -> int | None:
-        """The newest recorded snapshot version, or None before the first write."""
+    def current_version(self, table: str) -> tuple[int, str] | None:
+        """Number and folder of the newest recorded snapshot, or None before the first write."""
         try:
-            log = self.spark.read.schema("version long").parquet(self._log_path(table))
+            log = self.spark.read.schema("version long, folder string").parquet(self._log_path(table))
         except Exception as exc:  # the log does not exist before the first snapshot
             if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
                 return None
             raise
-        row = log.agg(F.max("version")).first()
-        return None if row is None else row[0]
+        newest = log.agg(F.max(F.struct("version", "folder"))).first()[0]
+        return None if newest is None else tuple(newest)
 
     def snapshot(self, table: str, schema: T.StructType | None = None) -> DataFrame | None:
         """The newest snapshot, or an empty frame of ``schema`` (None without one)."""
@@ -100,16 +101,17 @@ class Warehouse:
             if schema is None:
                 return None
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.parquet(f"{self.path(table)}/version={version}")
+        return self.spark.read.parquet(f"{self.path(table)}/{version[1]}")
 
     def write_snapshot(self, table: str, rows: DataFrame) -> DataFrame:
         """Write ``rows`` as the next version, then record it; returns the new snapshot."""
-        version = (self.current_version(table) or 0) + 1
-        rows.write.mode("errorifexists").parquet(f"{self.path(table)}/version={version}")
-        self.spark.createDataFrame([(version,)], "version long").write.mode("append").parquet(
+        number = (self.current_version(table) or (0, ""))[0] + 1
+        folder = f"snapshot-{number:06d}-{uuid.uuid4().hex[:12]}"
+        rows.write.mode("errorifexists").parquet(f"{self.path(table)}/{folder}")
+        self.spark.createDataFrame([(number, folder)], "version long, folder string").write.mode("append").parquet(
             self._log_path(table)
         )
-        return self.spark.read.parquet(f"{self.path(table)}/version={version}")
+        return self.spark.read.parquet(f"{self.path(table)}/{folder}")
 
     def counts(self, tables: Sequence[str]) -> DataFrame:
         """Row counts of insert-only tables as ``(table_name, n_rows)``."""

@@ -24,7 +24,7 @@ from starmine.functions.columns import capitalise_first, date_key
 from starmine.functions.schema import schema
 from starmine.operators.checks import reference_flags
 from starmine.operators.olap import labelled_cube, rollup
-from starmine.operators.versions import AMBIGUOUS, pick_version
+from starmine.operators.versions import AMBIGUOUS, first_rows, pick_version
 from starmine.operators.warehouse import Warehouse
 from starmine.session import Materialiser, new_run_dir
 from starmine.sources.tables import read_table
@@ -215,9 +215,15 @@ def kept_bookings(
     return resolve_bookings(picked, src, keys)
 
 
+def first_bookings(src: HotelSources, *more: str) -> DataFrame:
+    """Loadable first arrivals with the fact's columns and ``more`` staged ones, computed lazily."""
+    columns = [*FACT_REFERENCES, "checkin_date", "checkout_date", "total_nights", "total_amount", *more]
+    return split_tagged(tag_bookings(first_rows(src.booking_feed, "booking_id", "loaded_at", columns), src))[0]
+
+
 def booking_fact(src: HotelSources) -> DataFrame:
     """The insert-only booking fact (first arrival per booking), computed lazily."""
-    return kept_bookings(src)[0].select(*FACT_COLUMNS)
+    return first_bookings(src).select(*FACT_COLUMNS)
 
 
 # ---- loads ------------------------------------------------------------------------------

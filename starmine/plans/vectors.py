@@ -83,6 +83,11 @@ def vector_tree_full(spark: SparkSession, data_dir: str) -> DataFrame:
     return tree_predictions(split_vectors(spark, data_dir))
 
 
+def vector_tree_class_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Precision, recall and F1 per class of the tree's test predictions."""
+    return class_report(tree_predictions(split_vectors(spark, data_dir)), "label", "predicted", [0, 1])
+
+
 def vector_model_compare(spark: SparkSession, data_dir: str) -> DataFrame:
     split = split_vectors(spark, data_dir)
     parts = []

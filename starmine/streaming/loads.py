@@ -7,9 +7,10 @@ already loaded; upserts pick over the union of the held snapshot and the batch),
 replayed after a stop adds nothing twice and the result does not depend on where batches
 are cut.
 
-The booking stream must arrive in ``loaded_at`` order with equal load times in one file, as
-a staging area written in time order provides: a booking's first arrival then lands in the
-first batch that holds the booking, and later versions are ignored.
+The booking stream must arrive in ``loaded_at`` order, as a staging area written in time order
+provides: a booking's first arrival then lands in the first batch that holds the booking, and
+later versions are ignored. A different row with the same load time may come in a later batch:
+a digest kept with each loaded booking recognises it, and the booking is quarantined then.
 """
 
 from __future__ import annotations
@@ -23,14 +24,14 @@ from starmine.functions.columns import date_key
 from starmine.functions.schema import schema
 from starmine.operators.checks import reference_key_sets
 from starmine.operators.ranking import row_numbers
-from starmine.operators.versions import AMBIGUOUS, pick_version
+from starmine.operators.versions import AMBIGUOUS, pick_version, row_digest
 from starmine.operators.warehouse import Warehouse
 from starmine.plans import college as C
 from starmine.plans import hotel as H
 from starmine.session import Materialiser, shared_dir
 
 ARRIVALS = schema(
-    "booking_id bigint, checkin_date date, loaded_at timestamp_ntz, total_amount decimal(10,2), late boolean"
+    "booking_id bigint, checkin_date date, loaded_at timestamp_ntz, total_amount decimal(10,2), late boolean, digest bigint"
 )
 DAILY = schema("checkin_date date, revenue decimal(20,2), n_bookings bigint, n_late bigint")
 
@@ -91,19 +92,37 @@ def stream_booking_fact(
             fresh = clean.join(seen, "booking_id", "left_anti").checkpoint()
             wh.quarantine("fact_booking", quarantined.join(seen, "booking_id", "left_anti"), ["booking_id"])
             arrivals = fresh.select(
-                "booking_id", "checkin_date", "loaded_at", "total_amount", late_flag(late_after_days).alias("late")
+                "booking_id", "checkin_date", "loaded_at", "total_amount", late_flag(late_after_days).alias("late"),
+                row_digest(*batch.columns).alias("digest"),
             )
+            # Bookings loaded before of which this batch holds a different row of the same time.
+            loaded = wh.table("booking_arrivals").select("booking_id", "loaded_at", "digest", F.col("checkin_date").alias("day"))
+            tied = (
+                batch.withColumn("new_digest", row_digest(*batch.columns))
+                .join(loaded, ["booking_id", "loaded_at"])
+                .filter("digest != new_digest")
+                .checkpoint()
+            )
+            reason = F.lit("ambiguous_version").alias("reason")
+            wh.quarantine("fact_booking", tied.select(*batch.columns, reason).dropDuplicates(["booking_id"]), ["booking_id"])
             wh.append_unseen("booking_arrivals", arrivals, ["booking_id"])
             wh.append_unseen("late_bookings", arrivals.filter("late"), ["booking_id"])
             wh.append_unseen("fact_booking", fresh.select(*H.FACT_COLUMNS), ["booking_id"])
             # Every check-in day of the batch is recomputed from the arrivals, so a batch
             # replayed after a stop between the appends above still refreshes its days.
-            _refresh_daily(wh, batch.select("checkin_date").distinct())
+            days = batch.select("checkin_date").union(tied.select("day"))
+            _refresh_daily(wh, days.distinct())
         finally:
             batch.unpersist()
 
     _run(stream, merge, checkpoint, "booking_stream")
-    return wh.table("fact_booking")
+    return _without_tied(wh, wh.table("fact_booking"))
+
+
+def _without_tied(wh: Warehouse, bookings: DataFrame) -> DataFrame:
+    """Hide loaded bookings that turned out ambiguous later."""
+    tied = wh.table("fact_booking__quarantine").filter(F.col("reason").contains("ambiguous_version"))
+    return bookings.join(tied.select("booking_id"), "booking_id", "left_anti")
 
 
 def daily_revenue(arrivals: DataFrame) -> DataFrame:
@@ -118,7 +137,7 @@ def daily_revenue(arrivals: DataFrame) -> DataFrame:
 def _refresh_daily(wh: Warehouse, touched: DataFrame) -> None:
     """Recompute the touched days from the arrivals; the other days keep their rows."""
     held = wh.snapshot("revenue_daily", DAILY)
-    recomputed = daily_revenue(wh.table("booking_arrivals").join(touched, "checkin_date", "left_semi"))
+    recomputed = daily_revenue(_without_tied(wh, wh.table("booking_arrivals")).join(touched, "checkin_date", "left_semi"))
     kept = held.join(touched, "checkin_date", "left_anti")
     wh.write_snapshot("revenue_daily", kept.unionByName(recomputed.select(*[f.name for f in DAILY.fields])))
 

@@ -5,6 +5,7 @@ import os
 from collections import Counter
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from starmine.operators.bayes import class_priors, likelihoods, nb_predict
@@ -193,3 +194,26 @@ def test_rules_and_itemsets_are_consistent(spark, sf0001):
         assert abs(r["confidence"] - freq[z] / freq[tuple(r["antecedent"])]) < 1e-12
         assert r["confidence"] >= 0.6
     assert Counter(len(k) for k in freq)[1] > 0
+
+
+@pytest.mark.parametrize("files_per_trigger", [1, 2])
+def test_booking_stream_ties_do_not_depend_on_batches(spark, sf0001, scratch_dir, files_per_trigger):
+    """Two different rows of one booking with one load time, in two files: never loaded."""
+    import time
+
+    from pyspark.sql import functions as F
+    from starmine.streaming import loads as L
+
+    src = H.HotelSources.read(spark, sf0001)
+    good = H.first_bookings(src).select("booking_id", "loaded_at").orderBy("booking_id").limit(2)
+    rows = src.booking_feed.join(good, ["booking_id", "loaded_at"]).dropDuplicates(["booking_id"]).select(*src.booking_feed.columns)
+    rows = spark.createDataFrame(rows.collect(), rows.schema)
+    tied = rows.orderBy("booking_id").limit(1).withColumn("total_amount", (F.col("total_amount") + 1).cast("decimal(10,2)"))
+    for part in (rows, tied):
+        part.coalesce(1).write.mode("append").parquet(f"{scratch_dir}/staged")
+        time.sleep(1.1)
+    wh = H.hotel_warehouse(spark, f"{scratch_dir}/dw")
+    fact = L.stream_booking_fact(spark, f"{scratch_dir}/staged", src, wh, f"{scratch_dir}/ckpt", files_per_trigger)
+    ids = sorted(r[0] for r in rows.select("booking_id").collect())
+    assert [r["booking_id"] for r in fact.collect()] == ids[1:]
+    assert wh.snapshot("revenue_daily").agg(F.sum(F.col("n_bookings") + F.col("n_late"))).first()[0] == 1

@@ -159,3 +159,34 @@ def test_ward_linkage_matches_greedy(spark, block_rows):
     assert cut[100][0] == 1
     tops = top_levels(linkage, 3).collect()
     assert [r["depth"] for r in tops].count(0) == 1 and len(tops) <= 7
+
+
+def test_snapshot_write_goes_on_after_a_stopped_one(spark, scratch_dir):
+    from starmine.operators.warehouse import Warehouse
+
+    wh = Warehouse(spark, f"{scratch_dir}/stopped", "stopped_writes")
+    wh.write_snapshot("t", spark.range(3))
+    # A stopped write: its files are there, but the log does not know them.
+    spark.range(99).write.parquet(f"{wh.path('t')}/snapshot-000002-left")
+    spark.range(99).write.parquet(f"{wh.path('t')}/version=2")
+    assert wh.snapshot("t").count() == 3
+    assert wh.write_snapshot("t", spark.range(5)).count() == 5
+    assert wh.snapshot("t").count() == 5
+
+
+def test_first_rows_picks_and_marks_ties(spark):
+    from starmine.operators.versions import first_rows
+
+    rows = [(1, 5, 10, "a"), (1, 6, 11, "b"), (1, 5, 10, "a"), (2, 1, 20, "a"), (2, 1, 20, None), (3, 2, None, "x")]
+    df = spark.createDataFrame(rows, "k long, t long, v int, note string")
+    got = {r["k"]: (r["t"], r["v"], r["_ambiguous"]) for r in first_rows(df, "k", "t", ["v"]).collect()}
+    assert got == {1: (5, 10, False), 2: (1, 20, True), 3: (2, None, False)}
+
+
+def test_rules_from_an_itemset_of_many_items(spark):
+    from starmine.operators.association import association_rules
+
+    items = [f"i{n:02d}" for n in range(21)]
+    sets = spark.createDataFrame([(items, 4), (items[:1], 4)], "items array<string>, n_baskets long")
+    rules = association_rules(sets, 8).collect()
+    assert [(r["antecedent"], len(r["consequent"])) for r in rules] == [(["i00"], 20)]
