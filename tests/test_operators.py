@@ -190,3 +190,16 @@ def test_rules_from_an_itemset_of_many_items(spark):
     sets = spark.createDataFrame([(items, 4), (items[:1], 4)], "items array<string>, n_baskets long")
     rules = association_rules(sets, 8).collect()
     assert [(r["antecedent"], len(r["consequent"])) for r in rules] == [(["i00"], 20)]
+
+
+def test_ward_merges_many_identical_points_by_smallest_names():
+    import pandas as pd
+
+    from starmine.operators.ward import _finish
+
+    n = 1000
+    points = pd.DataFrame({"cid": range(1, n + 1), "size": 1, "c0": [0.0] * (n - 2) + [5.0, 5.0]})
+    merges = _finish(1, 1)(points)
+    # Merged clusters have negative names, the newest the smallest.
+    assert merges[["a", "b"]].values[:3].tolist() == [[1, 2], [-1, 3], [-2, 4]]
+    assert merges["height"].values[:-1].max() == 0 and merges["size"].values[-1] == n
