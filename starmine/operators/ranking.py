@@ -58,3 +58,25 @@ def row_numbers_within(
     numbered = row_numbers(df, [group, *order], "_g")
     starts = numbered.groupBy(group).agg(F.min("_g").alias("_start"))
     return numbered.join(starts, group).withColumn(name, F.col("_g") - F.col("_start") + 1).drop("_g", "_start")
+
+
+def running_sums(df: DataFrame, order: Sequence[str], sums: dict[str, str]) -> DataFrame:
+    """Add, per ``name: column``, the column's sum over all rows up to this one in ``order``.
+
+    ``order`` must be a total order. Sums run inside range partitions; the partitions' totals
+    (one row each) give what comes before, so no task sees more than one partition.
+    """
+    spark = df.sparkSession
+    shared_dir(spark)
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tagged = df.repartitionByRange(n, *order).withColumn("_pid", F.spark_partition_id()).checkpoint()
+    totals = tagged.groupBy("_pid").agg(*[F.sum(c).alias(f"_t_{name}") for name, c in sums.items()])
+    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("_pid", *[F.coalesce(F.sum(f"_t_{name}").over(before), F.lit(0)).alias(f"_b_{name}") for name in sums])
+    inside = Window.partitionBy("_pid").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        tagged.withColumns({f"_i_{name}": F.sum(c).over(inside) for name, c in sums.items()})
+        .join(F.broadcast(offsets), "_pid")
+        .withColumns({name: F.col(f"_b_{name}") + F.col(f"_i_{name}") for name in sums})
+        .drop("_pid", *[f"{p}{name}" for name in sums for p in ("_b_", "_i_")])
+    )

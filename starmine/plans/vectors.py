@@ -6,14 +6,13 @@ exactly eight finite values; other rows are quarantined.
 
 from __future__ import annotations
 
-from pyspark.ml.classification import DecisionTreeClassifier
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmine.operators.evaluation import class_report, holdout_split
 from starmine.operators.gaussian import fit_gaussian_nb, predict_gaussian_nb
 from starmine.operators.kmeans import assign, centroid_table, kmeans
+from starmine.operators.numeric_tree import grow_tree
 from starmine.operators.vectors import valid_vectors
 from starmine.operators.ward import flat_clusters, micro_clusters, top_levels, ward_linkage
 from starmine.plans import hotel as H
@@ -50,25 +49,10 @@ def gaussian_predictions(split: DataFrame) -> DataFrame:
     return predict_gaussian_nb(test, model, "features").select("cust_id", "label", F.col("predicted").cast("int"))
 
 
-# Bins of the vector tree: at least the training rows make every distinct value a candidate
-# threshold; the cap bounds the per-node statistics for very large training sets.
-TREE_MAX_BINS = 16384
-
-
 def tree_predictions(split: DataFrame) -> DataFrame:
-    """MLlib's entropy tree grown to its depth limit (30).
-
-    With at least as many bins as training rows, split candidates are taken from every
-    distinct value over the full training set, so thresholds are exact up to the bin cap.
-    """
-    data = split.select("cust_id", "split", F.col("label").cast("double").alias("y"), array_to_vector("features").alias("x"))
-    train = data.filter(F.col("split") == "train")
-    bins = max(32, min(train.count(), TREE_MAX_BINS))
-    tree = DecisionTreeClassifier(
-        featuresCol="x", labelCol="y", impurity="entropy", maxDepth=30, maxBins=bins, minInstancesPerNode=1, seed=SEED
-    ).fit(train)
-    pred = tree.transform(data.filter(F.col("split") == "test"))
-    return pred.select("cust_id", F.col("y").cast("int").alias("label"), F.col("prediction").cast("int").alias("predicted"))
+    """Test rows classified by the unlimited-depth entropy tree of the train rows."""
+    _, predicted = grow_tree(split, "cust_id", "features", "label", F.col("split") == "train")
+    return split.select("cust_id", F.col("label").cast("int").alias("label")).join(predicted, "cust_id")
 
 
 def vector_gaussian_nb(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,6 +67,12 @@ def vector_tree_full(spark: SparkSession, data_dir: str) -> DataFrame:
     return tree_predictions(split_vectors(spark, data_dir))
 
 
+def vector_tree_full_nodes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The nodes of the unlimited-depth tree grown on all valid vectors."""
+    out_dir = out_dir or new_run_dir(spark, "vector_tree")
+    return grow_tree(vectors(spark, data_dir, f"{out_dir}/quarantine"), "cust_id", "features", "label", F.lit(True))[0]
+
+
 def vector_tree_class_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precision, recall and F1 per class of the tree's test predictions."""
     return class_report(tree_predictions(split_vectors(spark, data_dir)), "label", "predicted", [0, 1])
