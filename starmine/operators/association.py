@@ -17,7 +17,8 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmine.operators.joins import bounded
+from starmine.operators.joins import bounded, with_scalars
+
 
 def _bit(mask: Column, i: Column) -> Column:
     """Bit ``i`` of ``mask``."""
@@ -104,6 +105,42 @@ def association_rules(
     )
 
 
+def recommend(baskets: DataFrame, rules: DataFrame, id_col: str = "basket_id", items_col: str = "items") -> DataFrame:
+    """``(id, item, confidence)``: the item each basket lacks that the rules suggest most strongly.
+
+    A rule applies to baskets that hold its whole antecedent and suggests every item of its
+    consequent; confidences within 1e-12 tie and go to the item first by code point. Baskets are
+    cut down to the rules' items first, and rules are matched once per distinct rest.
+    """
+    offers = rules.select("antecedent", F.explode("consequent").alias("item"), "confidence").groupBy("antecedent", "item").agg(
+        F.max("confidence").alias("confidence")
+    )
+    parts = rules.select("antecedent").distinct().select("antecedent", F.explode("antecedent").alias("item"))
+    # A rule's items are frequent, so there are few: at most the mean basket size over the support.
+    known = parts.select("item").union(offers.select("item")).agg(F.collect_set("item").alias("_known"))
+    keyed = with_scalars(baskets.select(id_col, items_col), known).select(
+        id_col, F.array_sort(F.array_intersect(items_col, "_known")).alias("held")
+    )
+    applying = (
+        keyed.select("held").distinct().select("held", F.explode("held").alias("item"))
+        .join(parts, "item")
+        .groupBy("held", "antecedent")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .filter(F.col("n") == F.size("antecedent"))
+    )
+    scores = (
+        applying.join(offers, "antecedent")
+        .filter(~F.array_contains("held", F.col("item")))
+        .groupBy("held", "item")
+        .agg(F.max("confidence").alias("confidence"))
+    )
+    best = scores.groupBy("held").agg(
+        F.max("confidence").alias("top"), F.collect_list(F.struct("item", "confidence")).alias("offers")
+    )
+    pick = F.array_min(F.filter("offers", lambda o: o["confidence"] >= F.col("top") - 1e-12))
+    return keyed.join(best.select("held", pick.alias("pick")), "held").select(id_col, "pick.item", "pick.confidence")
+
+
 def frequent_pairs_by_group(
     baskets: DataFrame,
     group: str,

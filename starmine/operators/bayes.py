@@ -46,12 +46,13 @@ def nb_predict(
     likelihood: DataFrame,
     classes: Sequence[str],
     floor: float = 1e-6,
+    tie: float = 1e-12,
 ) -> DataFrame:
     """Add ``score_<class>`` and ``predicted`` to every row of ``df``.
 
     ``score(c) = ln prior(c) + sum over features of ln p(value | c)``, with ``floor`` for a
-    value never seen with ``c``; the prediction is the class with the largest score, a tie
-    going to the class listed first.
+    value never seen with ``c``; the prediction is the class with the largest score; scores
+    within ``tie`` go to the class listed first.
     """
     out = df
     for f in features:
@@ -75,7 +76,10 @@ def nb_predict(
     best = F.lit(classes[0])
     best_score = F.col(_score_name(classes[0]))
     for c in classes[1:]:
-        better = F.col(_score_name(c)) > best_score
+        # A class without training rows has no score and is never predicted.
+        better = F.col(_score_name(c)).isNotNull() & (
+            best_score.isNull() | (F.col(_score_name(c)) > best_score + tie)
+        )
         best = F.when(better, F.lit(c)).otherwise(best)
         best_score = F.greatest(best_score, F.col(_score_name(c)))
     out = out.withColumn("predicted", best)

@@ -7,7 +7,7 @@ Two kinds of table are written:
   adds nothing twice;
 * snapshot tables (upserted dimensions and facts): each merge writes a complete new version
   to a folder of its own, then records the folder in the table's ``_versions`` log. Readers
-  see the newest recorded version, so what a stopped write leaves behind is never visible and
+  see the newest recorded version, to which the catalog's table points, so what a stopped write leaves behind is never visible and
   never in the way of the next one, and no version is overwritten while it is being read.
 
 Quarantined rows go to ``<table>__quarantine`` with a ``reason`` column.
@@ -51,10 +51,13 @@ class Warehouse:
 
     def create_table(self, table: str, schema: T.StructType) -> None:
         """Create a typed Parquet table if it does not exist yet."""
+        self._create(table, schema, self.path(table))
+
+    def _create(self, table: str, schema: T.StructType, location: str) -> None:
         ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.qualified(table)} ({ddl}) USING parquet "
-            f"LOCATION '{self.path(table)}'"
+            f"LOCATION '{location}'"
         )
 
     def table(self, table: str) -> DataFrame:
@@ -111,7 +114,13 @@ class Warehouse:
         self.spark.createDataFrame([(number, folder)], "version long, folder string").write.mode("append").parquet(
             self._log_path(table)
         )
-        return self.spark.read.parquet(f"{self.path(table)}/{folder}")
+        # A typed catalog table whose location follows the newest snapshot.
+        name, folder = self.qualified(table), f"{self.path(table)}/{folder}"
+        if self.spark.catalog.tableExists(name):
+            self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{folder}'")
+        else:
+            self._create(table, rows.schema, folder)
+        return self.spark.read.parquet(folder)
 
     def counts(self, tables: Sequence[str]) -> DataFrame:
         """Row counts of insert-only tables as ``(table_name, n_rows)``."""
@@ -125,3 +134,26 @@ class Warehouse:
         for p in parts[1:]:
             out = out.unionByName(p)
         return out
+
+    def profile(self, tables: Sequence[str]) -> DataFrame:
+        """Type, rows, nulls and exact distinct values of every column of the catalog's tables."""
+        parts = []
+        for name in tables:
+            rows = self.table(name)
+            counts = [F.struct(F.count(c).alias("known"), F.count_distinct(c).alias("n_distinct")).alias(c) for c in rows.columns]
+            facts = [
+                F.struct(
+                    F.lit(f.name).alias("column_name"),
+                    F.lit(f.dataType.simpleString()).alias("data_type"),
+                    F.col("_rows").alias("n_rows"),
+                    (F.col("_rows") - F.col(f"`{f.name}`.known")).alias("n_nulls"),
+                    F.col(f"`{f.name}`.n_distinct").alias("n_distinct"),
+                )
+                for f in rows.schema.fields
+            ]
+            one = rows.agg(F.count(F.lit(1)).alias("_rows"), *counts)
+            parts.append(one.select(F.lit(name).alias("table_name"), F.explode(F.array(*facts)).alias("c")).select("table_name", "c.*"))
+        out = parts[0]
+        for part in parts[1:]:
+            out = out.unionByName(part)
+        return out

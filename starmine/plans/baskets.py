@@ -15,6 +15,7 @@ from starmine.operators.association import (
     frequent_itemsets,
     frequent_pairs_by_group,
     itemset_support,
+    recommend,
 )
 from starmine.operators.sketches import heavy_hitters
 from starmine.plans import hotel as H
@@ -58,6 +59,11 @@ def amenity_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return association_rules(freq.checkpoint(), n, 3, 5)
 
 
+def amenity_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The amenity each stay has not bought that the association rules suggest most strongly."""
+    return recommend(baskets(spark, data_dir), amenity_rules(spark, data_dir).checkpoint())
+
+
 def hotel_amenity_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of amenities in at least 5% of a hotel's baskets, baskets linked by booking."""
     fact = H.booking_fact(H.HotelSources.read(spark, data_dir)).select("booking_id", "hotel_id")
@@ -148,3 +154,17 @@ HAVING count(*) * 20 >= any_value(n_h)
 """
 
 HOTEL_AMENITY_PAIRS_SQL = kept_bookings_sql() + ",\n" + BASKETS_CTE_SQL.replace("WITH b AS", "b AS", 1) + HOTEL_AMENITY_PAIRS_SQL_TEMPLATE
+
+AMENITY_RECOMMENDATIONS_SQL = BASKETS_CTE_SQL + f""",
+offers AS (SELECT antecedent, unnest(consequent) AS item, confidence FROM ({AMENITY_RULES_SQL}) r),
+scores AS (
+  SELECT b.basket_id, o.item, max(o.confidence) AS confidence
+  FROM b JOIN offers o ON list_has_all(b.items, o.antecedent) AND NOT list_contains(b.items, o.item)
+  GROUP BY b.basket_id, o.item
+),
+tied AS (
+  SELECT *, max(confidence) OVER (PARTITION BY basket_id) AS top FROM scores
+)
+SELECT basket_id, min(item) AS item, arg_min(confidence, item) AS confidence
+FROM tied WHERE confidence >= top - 1e-12 GROUP BY basket_id
+"""

@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 from starmine.functions.columns import capitalise_first, date_key
 from starmine.functions.schema import schema
 from starmine.operators.checks import reference_flags
+from starmine.operators.joins import with_scalars
 from starmine.operators.olap import labelled_cube, rollup
 from starmine.operators.versions import AMBIGUOUS, first_rows, pick_version
 from starmine.operators.warehouse import Warehouse
@@ -94,6 +95,13 @@ def calendar(booking_feed: DataFrame) -> DataFrame:
     return calendar_rows(days)
 
 
+def calendar_between(spark: SparkSession, first_day: str, last_day: str) -> DataFrame:
+    """One row per day of a given range, both ends included; none if it ends before it starts."""
+    span = spark.range(1).select(F.lit(first_day).cast("date").alias("lo"), F.lit(last_day).cast("date").alias("hi"))
+    days = span.filter("lo <= hi").select(F.explode(F.sequence("lo", "hi")).alias("full_date"))
+    return calendar_rows(days)
+
+
 def calendar_rows(days: DataFrame) -> DataFrame:
     d = F.col("full_date")
     return days.select(
@@ -248,11 +256,9 @@ def hotel_warehouse(spark: SparkSession, root: str | None = None) -> Warehouse:
     return wh
 
 
-def load_calendar(wh: Warehouse, booking_feed: DataFrame) -> DataFrame:
-    """Upsert the calendar into ``dim_date`` as a new snapshot; returns the new table."""
-    held = wh.snapshot("dim_date", DIM_DATE)
-    merged = upsert_calendar(held, calendar(booking_feed))
-    return wh.write_snapshot("dim_date", merged)
+def load_calendar(wh: Warehouse, days: DataFrame) -> DataFrame:
+    """Upsert calendar rows into ``dim_date`` as a new snapshot; returns the new table."""
+    return wh.write_snapshot("dim_date", upsert_calendar(wh.snapshot("dim_date", DIM_DATE), days))
 
 
 def load_dimension(wh: Warehouse, table: str, rows: DataFrame, quarantined: DataFrame, key: str) -> DataFrame:
@@ -290,7 +296,7 @@ def load_booking_fact(wh: Warehouse, src: HotelSources) -> DataFrame:
 
 def load_hotel_warehouse(wh: Warehouse, src: HotelSources) -> DataFrame:
     """Calendar, the four dimensions, then the fact; returns ``(table_name, n_rows)``."""
-    dim_date = load_calendar(wh, src.booking_feed)
+    dim_date = load_calendar(wh, calendar(src.booking_feed))
     load_guests(wh, src)
     load_source_list(wh, "dim_hotel", src.hotel_list, "hotel_id")
     load_source_list(wh, "dim_room", src.room_list, "room_id")
@@ -408,3 +414,70 @@ def weekend_revenue_split(fact: DataFrame, dim_date: DataFrame) -> DataFrame:
     return joined.groupBy("is_weekend").agg(
         F.count(F.lit(1)).alias("n_bookings"), _revenue(), F.avg(F.col("total_nights").cast("double")).alias("avg_nights")
     )
+
+
+def daily_occupancy(stays: DataFrame, hotel_list: DataFrame, days: DataFrame) -> DataFrame:
+    """Arrivals and bookings in house per hotel and calendar day; 0 where there are none.
+
+    Each stay adds one on its first night and takes one away on its check-out day. Changes
+    before the first calendar day count on that day. They are summed per hotel and day before
+    the running total, so a window holds one hotel's days, however many bookings it has.
+    """
+    span = days.agg(F.min("full_date").alias("lo"), F.max("full_date").alias("hi"))
+    nights = F.col("checkout_date") > F.col("checkin_date")
+    change = F.struct("checkin_date", F.lit(1).alias("arrivals"), F.when(nights, 1).otherwise(0).alias("change"))
+    leave = F.struct(F.col("checkout_date").alias("checkin_date"), F.lit(0).alias("arrivals"), F.lit(-1).alias("change"))
+    each = stays.select("hotel_id", F.explode(F.when(nights, F.array(change, leave)).otherwise(F.array(change))).alias("c"))
+    changes = (
+        with_scalars(each.select("hotel_id", "c.*"), span)
+        .filter("checkin_date <= hi")
+        .groupBy("hotel_id", F.greatest("checkin_date", "lo").alias("full_date"))
+        .agg(
+            F.sum(F.when(F.col("checkin_date") >= F.col("lo"), F.col("arrivals")).otherwise(0)).alias("arrivals"),
+            F.sum("change").alias("change"),
+        )
+    )
+    hotels = with_scalars(hotel_list.select("hotel_id").distinct(), span)
+    grid = hotels.select("hotel_id", F.explode(F.sequence("lo", "hi")).alias("full_date")).join(F.broadcast(days), "full_date")
+    so_far = Window.partitionBy("hotel_id").orderBy("full_date")
+    return grid.join(changes, ["hotel_id", "full_date"], "left").select(
+        "hotel_id", "date_id", "weekday_name", "is_weekend",
+        F.coalesce("arrivals", F.lit(0)).cast("long").alias("arrivals"),
+        F.coalesce(F.sum("change").over(so_far), F.lit(0)).cast("long").alias("in_house"),
+    )
+
+
+def guest_history(guest_feed: DataFrame) -> DataFrame:
+    """Each guest's countries over time: ``(cust_id, country, valid_from, valid_to, first)``.
+
+    A version holds from ``valid_from`` until before ``valid_to`` (null: still). The country is
+    null where versions that start together disagree.
+    """
+    known = F.count("country")
+    one = (known == F.count(F.lit(1))) & (F.min("country") == F.max("country"))
+    versions = guest_feed.groupBy("cust_id", F.col("updated_at").alias("valid_from")).agg(
+        F.when(one, F.min("country")).alias("country")
+    )
+    by_time = Window.partitionBy("cust_id").orderBy("valid_from")
+    return versions.select(
+        "cust_id", "country", "valid_from", F.lead("valid_from").over(by_time).alias("valid_to"),
+        F.lag("valid_from").over(by_time).isNull().alias("first"),
+    )
+
+
+def revenue_by_country_then(bookings: DataFrame, history: DataFrame) -> DataFrame:
+    """Bookings and revenue by the country the guest had when the booking arrived.
+
+    A booking older than the guest's first version takes that version's country. Bookings
+    without a guest are summed apart, so they never meet in one task of the join.
+    """
+    sums = [F.count(F.lit(1)).alias("n"), F.sum("total_amount").alias("amount")]
+    b, h = bookings.filter("customer_id IS NOT NULL"), history
+    in_force = (b["customer_id"] == h["cust_id"]) & (h["first"] | (h["valid_from"] <= b["loaded_at"])) & (
+        h["valid_to"].isNull() | (b["loaded_at"] < h["valid_to"])
+    )
+    known = b.join(h, in_force).groupBy("country").agg(*sums)
+    nobody = bookings.filter("customer_id IS NULL").groupBy(F.lit(None).cast("string").alias("country")).agg(*sums)
+    return known.unionByName(nobody).groupBy("country").agg(
+        F.sum("n").alias("n_bookings"), F.sum("amount").cast("decimal(20,2)").alias("revenue")
+    )

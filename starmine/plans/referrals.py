@@ -10,11 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from starmine.operators.components import linked_groups
 from starmine.operators.graph import graph_edges, out_degrees, pagerank, transition_weights
 from starmine.operators.versions import AMBIGUOUS
 from starmine.plans import hotel as H
 from starmine.session import new_run_dir
 from starmine.sources.tables import read_table
+from starmine.sources.text import read_graph
 
 
 def referral_graph(spark: SparkSession, data_dir: str, reject_dir: str | None = None) -> tuple[DataFrame, DataFrame]:
@@ -71,6 +73,16 @@ def top_referrers(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame
     )
 
 
+def referral_groups(spark: SparkSession, path: str, out_dir: str | None = None) -> DataFrame:
+    """Groups of guests linked by referrals, from a graph written as text; see ``read_graph``.
+
+    Rejected lines are written to ``out_dir``.
+    """
+    nodes, edges, rejected = read_graph(spark, path)
+    rejected.write.mode("overwrite").parquet(f"{out_dir or new_run_dir(spark, 'referral_groups')}/rejected_lines")
+    return linked_groups(nodes, edges)
+
+
 def _top_order() -> Window:
     # Numbers the k rows of the already-limited top list, so one partition holds at most k rows.
     return Window.orderBy(F.desc("score"), F.asc("node"))

@@ -115,6 +115,34 @@ def survey_tree_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return tree.to_frame(spark)
 
 
+def survey_cross_validation(spark: SparkSession, data_dir: str, folds: int = 5) -> DataFrame:
+    """Accuracy of naive Bayes and the depth-three tree on rows they were not fitted on.
+
+    A labelled row's fold is its id modulo ``folds``. A fold has no result without labelled
+    rows both inside and outside it.
+    """
+    fold = F.pmod("survey_id", F.lit(folds)).cast("int")
+    labelled = _training(encoded_survey(_survey(spark, data_dir))).withColumn("fold", fold).checkpoint()
+    sizes = {r["fold"]: r["count"] for r in labelled.groupBy("fold").count().collect()}
+    codes = [f"{f}_code" for f in FEATURES]
+    results = spark.createDataFrame([], "model string, fold int, n_test long, n_correct long, accuracy double")
+    for i in sorted(sizes) if len(sizes) > 1 else []:
+        train, test = labelled.filter(F.col("fold") != i), labelled.filter(F.col("fold") == i)
+        bayes = nb_predict(
+            test, FEATURES, LABEL, class_priors(train, LABEL), likelihoods(train, FEATURES, LABEL), CLASSES
+        )
+        tree = test.withColumn("predicted", fit_tree(train, codes, LABEL, CLASSES).predict())
+        for model, predicted in (("naive_bayes", bayes), ("tree", tree)):
+            correct = F.count_if(F.col("predicted") == F.col(LABEL))
+            results = results.unionByName(
+                predicted.agg(F.count(F.lit(1)).alias("n_test"), correct.alias("n_correct")).select(
+                    F.lit(model).alias("model"), F.lit(i).alias("fold"), "n_test", "n_correct",
+                    (F.col("n_correct") / F.col("n_test")).alias("accuracy"),
+                )
+            )
+    return results
+
+
 # ---- the same results in SQL ------------------------------------------------------------
 
 TRAINING_CTE_SQL = """

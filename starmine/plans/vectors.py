@@ -6,14 +6,16 @@ exactly eight finite values; other rows are quarantined.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmine.operators.evaluation import class_report, holdout_split
 from starmine.operators.gaussian import fit_gaussian_nb, predict_gaussian_nb
-from starmine.operators.kmeans import assign, centroid_table, kmeans
+from starmine.operators.kmeans import assign, centroid_table, kmeans, kmeans_runs
 from starmine.operators.numeric_tree import grow_tree
-from starmine.operators.vectors import valid_vectors
+from starmine.operators.vectors import nearest, valid_vectors
 from starmine.operators.ward import flat_clusters, micro_clusters, top_levels, ward_linkage
 from starmine.plans import hotel as H
 from starmine.session import new_run_dir
@@ -114,6 +116,28 @@ def guest_kmeans_assign(spark: SparkSession, data_dir: str) -> DataFrame:
     return assign(points, "features", fitted_centroids(points)).select("cust_id", "cluster", "distance")
 
 
+def guest_kmeans_choose_k(
+    spark: SparkSession, data_dir: str, ks: Sequence[int] = range(2, 9), out_dir: str | None = None
+) -> DataFrame:
+    """Error of k-means for several numbers of segments, each from seeded random start points.
+
+    Points are drawn by a seeded hash of their id, so the draw depends on the ids alone. All
+    runs share their passes over the points. A k above the number of points has no row.
+    """
+    out_dir = out_dir or new_run_dir(spark, "kmeans")
+    points = vectors(spark, data_dir, f"{out_dir}/quarantine").select("cust_id", "features").checkpoint()
+    draws = []
+    for k in ks:
+        drawn = points.orderBy(F.xxhash64(F.lit(SEED), F.lit(k), "cust_id"), "cust_id").limit(k).collect()
+        if len(drawn) == k:
+            draws.append(sorted(drawn, key=lambda r: r["cust_id"]))
+    found = kmeans_runs(points, "features", [[r["features"] for r in drawn] for drawn in draws]) if draws else []
+    errors = [F.sum(nearest("features", centres)[1]).alias(f"sse_{i}") for i, (centres, _) in enumerate(found)]
+    sse = points.agg(*errors).first() if errors else []
+    rows = [(len(drawn), [r["cust_id"] for r in drawn], error) for drawn, error in zip(draws, sse)]
+    return spark.createDataFrame(rows, "k int, start_ids array<long>, sse double")
+
+
 def guest_segment_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bookings, revenue and stay length of each k-means guest segment."""
     points = vectors(spark, data_dir)
