@@ -16,7 +16,7 @@ from starmine.operators.gaussian import fit_gaussian_nb, predict_gaussian_nb
 from starmine.operators.kmeans import assign, centroid_table, kmeans, kmeans_runs
 from starmine.operators.numeric_tree import grow_tree
 from starmine.operators.vectors import nearest, valid_vectors
-from starmine.operators.ward import flat_clusters, micro_clusters, top_levels, ward_linkage
+from starmine.operators.ward import flat_clusters, micro_clusters, top_levels, ward_linkage, ward_merges_by_lowest
 from starmine.plans import hotel as H
 from starmine.session import new_run_dir
 from starmine.sources.tables import read_table
@@ -175,6 +175,14 @@ def guest_ward_linkage(spark: SparkSession, data_dir: str) -> DataFrame:
     return ward_linkage(vectors(spark, data_dir), "cust_id", "features", DIM).checkpoint()
 
 
+def guest_ward_rounds_large(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The full Ward merge tree of all guest places (positions on a map)."""
+    out_dir = out_dir or new_run_dir(spark, "ward_places")
+    good, bad = valid_vectors(read_table(spark, data_dir, "guest_places"), "position", 2)
+    bad.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    return ward_merges_by_lowest(good, "place_id", "position", 2).checkpoint()
+
+
 def guest_ward_cut(spark: SparkSession, data_dir: str, k: int = 2) -> DataFrame:
     points = vectors(spark, data_dir)
     linkage = ward_linkage(points, "cust_id", "features", DIM).checkpoint()
