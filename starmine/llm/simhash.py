@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmine.llm.components import connected_components
+from starmine.operators.components import connected_components
 from starmine.llm.texts import byte_values
 from starmine.session import Materialiser
 

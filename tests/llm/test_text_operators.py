@@ -114,7 +114,7 @@ def test_near_duplicates_equal_all_pairs(docs, rows):
 
 
 def test_chain_of_fingerprints_is_one_group(spark):
-    from starmine.llm.components import connected_components
+    from starmine.operators.components import connected_components
     from starmine.session import Materialiser
 
     edges = spark.createDataFrame([(i, i + 1) for i in range(50)] + [(90, 80), (80, 80)], "a long, b long")
