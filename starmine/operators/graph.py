@@ -11,10 +11,12 @@ few steps, which bounds the lineage and lets a lost executor recompute from ther
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmine.session import Materialiser, shared_dir
+from starmine.session import new_run_dir, shared_dir
 
 
 def graph_edges(vertices: DataFrame, pairs: DataFrame, vertex: str = "node") -> tuple[DataFrame, DataFrame]:
@@ -53,25 +55,32 @@ def pagerank(
     tol: float = 1e-6,
     checkpoint_every: int = 5,
     vertex: str = "node",
+    state_dir: str | None = None,
 ) -> DataFrame:
     """``(node, score)``: r' = d (inflow + D / n) + (1 - d) / n from r = 1 / n.
 
     D is the rank held by dangling vertices. Stops when the L1 change of a step falls below
     ``tol`` and returns the ranks before that step, or after ``max_iter`` steps.
+
+    Every ``checkpoint_every`` steps the ranks are saved. With a ``state_dir``, a run that was
+    stopped goes on from the newest ranks saved there for the same graph and damping.
     """
     spark = vertices.sparkSession
     shared_dir(spark)
-    keep = Materialiser(spark, "pagerank")
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     degrees = out_degrees(vertices, edges, vertex).repartition(parts, "node").checkpoint()
     n = degrees.count()
     if n == 0:
         return spark.createDataFrame([], "node long, score double")
     weighted = transition_weights(edges).repartition(parts, "src").checkpoint()
-    ranks = degrees.select("node", "dangling", F.lit(1.0 / n).alias("r")).checkpoint()
-    dangling_mass = ranks.agg(F.sum(F.when(F.col("dangling"), F.col("r")).otherwise(0.0))).first()[0] or 0.0
+    saved = _SavedRanks(spark, state_dir or new_run_dir(spark, "pagerank"), _fingerprint(degrees, weighted, damping))
+    done, ranks = saved.newest(max_iter)
+    if ranks is None:
+        ranks = degrees.select("node", "dangling", F.lit(1.0 / n).alias("r")).checkpoint()
+    dangling_rank = F.sum(F.when(F.col("dangling"), F.col("r")).otherwise(0.0))
+    dangling_mass = ranks.agg(dangling_rank).first()[0]
     previous = None
-    for step in range(1, max_iter + 1):
+    for step in range(done + 1, max_iter + 1):
         inflow = (
             weighted.join(ranks.select(F.col("node").alias("src"), "r"), "src")
             .groupBy("dst")
@@ -83,17 +92,53 @@ def pagerank(
             F.col("r").alias("_old"),
             (damping * (F.coalesce("_in", F.lit(0.0)) + dangling_mass / n) + (1.0 - damping) / n).alias("r"),
         )
-        new = keep(new) if step % checkpoint_every == 0 else new.persist()
-        stats = new.agg(
-            F.sum(F.abs(F.col("r") - F.col("_old"))).alias("l1"),
-            F.sum(F.when(F.col("dangling"), F.col("r")).otherwise(0.0)).alias("d"),
-        ).first()
-        if stats["l1"] < tol:
+        saving = step % checkpoint_every == 0
+        new, folder = saved.write(new) if saving else (new.persist(), None)
+        l1, mass = new.agg(F.sum(F.abs(F.col("r") - F.col("_old"))), dangling_rank).first()
+        if l1 < tol:
             new.unpersist()
             break
+        if saving:
+            saved.record(step, folder)
         if previous is not None:
             previous.unpersist()
         previous = new
         ranks = new.select("node", "dangling", "r")
-        dangling_mass = stats["d"] or 0.0
+        dangling_mass = mass
     return ranks.select("node", F.col("r").alias("score"))
+
+
+def _fingerprint(degrees: DataFrame, weighted: DataFrame, damping: float) -> str:
+    """Tells graphs and dampings apart, so that ranks of another run are never continued."""
+    nodes = degrees.agg(F.count(F.lit(1)), F.sum(F.xxhash64("node") % 1_000_003)).first()
+    links = weighted.agg(F.count(F.lit(1)), F.sum(F.xxhash64("src", "dst") % 1_000_003)).first()
+    return "/".join(str(x) for x in (*nodes, *links, damping))
+
+
+class _SavedRanks:
+    """Ranks saved in a folder: each save is written whole first and then recorded in a log."""
+
+    LOG = "graph string, step int, folder string"
+
+    def __init__(self, spark: SparkSession, root: str, graph: str):
+        self.spark, self.root, self.graph = spark, root.rstrip("/"), graph
+        self.record(0, None)
+
+    def record(self, step: int, folder: str | None) -> None:
+        row = self.spark.createDataFrame([(self.graph, step, folder)], self.LOG)
+        row.coalesce(1).write.mode("append").parquet(f"{self.root}/steps")
+
+    def newest(self, max_iter: int) -> tuple[int, DataFrame | None]:
+        """The last recorded step, up to ``max_iter``, and its ranks; (0, None) at the start."""
+        log = self.spark.read.schema(self.LOG).parquet(f"{self.root}/steps")
+        mine = log.filter((F.col("graph") == self.graph) & (F.col("step") <= max_iter))
+        step, folder = mine.agg(F.max(F.struct("step", "folder"))).first()[0]
+        return step, self._read(folder) if folder else None
+
+    def write(self, ranks: DataFrame) -> tuple[DataFrame, str]:
+        folder = f"ranks-{uuid.uuid4().hex[:12]}"
+        ranks.write.parquet(f"{self.root}/{folder}")
+        return self._read(folder), folder
+
+    def _read(self, folder: str) -> DataFrame:
+        return self.spark.read.parquet(f"{self.root}/{folder}")

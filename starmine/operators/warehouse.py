@@ -8,7 +8,9 @@ Two kinds of table are written:
 * snapshot tables (upserted dimensions and facts): each merge writes a complete new version
   to a folder of its own, then records the folder in the table's ``_versions`` log. Readers
   see the newest recorded version, to which the catalog's table points, so what a stopped write leaves behind is never visible and
-  never in the way of the next one, and no version is overwritten while it is being read.
+  never in the way of the next one, and no version is overwritten while it is being read;
+* state tables (what streams merge into): kept in ``PARTS`` parts by a hash of the key. A merge
+  writes only the parts that hold a key of the batch, and records all of them at once.
 
 Quarantined rows go to ``<table>__quarantine`` with a ``reason`` column.
 """
@@ -18,14 +20,23 @@ from __future__ import annotations
 import re
 import uuid
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+PARTS = 64
+_PLACE = T.StructType().add("state_folder", "string").add("state_part", "integer")
+_LOG = "version long, folder string, parts array<int>"
 _NAME = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
 
 
+def _part(keys: Sequence[str]) -> Column:
+    return F.pmod(F.xxhash64(*keys), F.lit(PARTS)).cast("int").alias("state_part")
+
+
 def _check_name(name: str) -> str:
     if not _NAME.match(name):
         raise ValueError(f"invalid table name {name!r}")
@@ -86,15 +97,23 @@ class Warehouse:
     def _log_path(self, table: str) -> str:
         return f"{self.path(table)}/_versions"
 
-    def current_version(self, table: str) -> tuple[int, str] | None:
-        """Number and folder of the newest recorded snapshot, or None before the first write."""
+    def _log(self, table: str) -> DataFrame | None:
+        """What has been recorded of a table: its versions, or None before the first write."""
         try:
-            log = self.spark.read.schema("version long, folder string").parquet(self._log_path(table))
+            return self.spark.read.schema(_LOG).parquet(self._log_path(table))
         except Exception as exc:  # the log does not exist before the first snapshot
             if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
                 return None
             raise
-        newest = log.agg(F.max(F.struct("version", "folder"))).first()[0]
+
+    def _record(self, table: str, version: int, folder: str, parts: Sequence[int] | None = None) -> None:
+        row = self.spark.createDataFrame([(version, folder, parts)], _LOG)
+        row.coalesce(1).write.mode("append").parquet(self._log_path(table))
+
+    def current_version(self, table: str) -> tuple[int, str] | None:
+        """Number and folder of the newest recorded snapshot, or None before the first write."""
+        log = self._log(table)
+        newest = None if log is None else log.agg(F.max(F.struct("version", "folder"))).first()[0]
         return None if newest is None else tuple(newest)
 
     def snapshot(self, table: str, schema: T.StructType | None = None) -> DataFrame | None:
@@ -111,9 +130,7 @@ class Warehouse:
         number = (self.current_version(table) or (0, ""))[0] + 1
         folder = f"snapshot-{number:06d}-{uuid.uuid4().hex[:12]}"
         rows.write.mode("errorifexists").parquet(f"{self.path(table)}/{folder}")
-        self.spark.createDataFrame([(number, folder)], "version long, folder string").write.mode("append").parquet(
-            self._log_path(table)
-        )
+        self._record(table, number, folder)
         # A typed catalog table whose location follows the newest snapshot.
         name, folder = self.qualified(table), f"{self.path(table)}/{folder}"
         if self.spark.catalog.tableExists(name):
@@ -122,6 +139,39 @@ class Warehouse:
             self._create(table, rows.schema, folder)
         return self.spark.read.parquet(folder)
 
+    # ---- state tables -------------------------------------------------------------------
+
+    def touched_parts(self, rows: DataFrame, keys: Sequence[str]) -> list[int]:
+        """The parts of a state table in which the keys of ``rows`` belong."""
+        return sorted(r[0] for r in rows.select(_part(keys)).distinct().collect())
+
+    def state(self, table: str, schema: T.StructType, parts: Sequence[int] | None = None) -> DataFrame:
+        """The rows of a state table, or of some of its parts; empty before the first merge."""
+        log, folders = self._log(table), {}
+        if log is not None:
+            each = log.select(F.explode("parts").alias("part"), F.struct("version", "folder").alias("v"))
+            for part, newest in each.groupBy("part").agg(F.max("v")).collect():
+                if parts is None or part in parts:
+                    folders.setdefault(newest["folder"], []).append(part)
+        if not folders:
+            return self.spark.createDataFrame([], schema)
+        root = f"{self.path(table)}/state"
+        rows = (
+            self.spark.read.schema(T.StructType([*schema.fields, *_PLACE.fields]))
+            .option("basePath", root)
+            .parquet(*[f"{root}/state_folder={f}" for f in folders])
+        )
+        newest = [(F.col("state_folder") == f) & F.col("state_part").isin(p) for f, p in folders.items()]
+        return rows.filter(reduce(or_, newest)).select(*schema.names)
+
+    def write_state(self, table: str, rows: DataFrame, keys: Sequence[str], parts: Sequence[int]) -> None:
+        """Replace the given parts of a state table by ``rows``; all other parts stay as they are."""
+        number = (self.current_version(table) or (0, ""))[0] + 1
+        folder = f"{number:06d}-{uuid.uuid4().hex[:12]}"
+        placed = rows.withColumn("state_part", _part(keys)).repartition("state_part")
+        placed.write.partitionBy("state_part").parquet(f"{self.path(table)}/state/state_folder={folder}")
+        self._record(table, number, folder, parts)
+
     def counts(self, tables: Sequence[str]) -> DataFrame:
         """Row counts of insert-only tables as ``(table_name, n_rows)``."""
         parts = [

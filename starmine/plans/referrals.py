@@ -42,9 +42,10 @@ def referral_transition_weights(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def referral_pagerank(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """PageRank of every guest; run again with the same ``out_dir``, a stopped run goes on."""
     out_dir = out_dir or new_run_dir(spark, "referrals")
     vertices, edges = referral_graph(spark, data_dir, f"{out_dir}/rejected_pairs")
-    return pagerank(vertices, edges)
+    return pagerank(vertices, edges, state_dir=f"{out_dir}/ranks")
 
 
 def top_referrers(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:

@@ -14,11 +14,14 @@ def shared_dir(spark: SparkSession) -> str:
 
     The folder named by ``spark.checkpoint.dir`` is used as it is. When the setting is
     absent, a folder under ``spark.sql.warehouse.dir`` is taken and registered as the
-    checkpoint directory, so that ``DataFrame.checkpoint()`` works as well.
+    checkpoint directory, so that ``DataFrame.checkpoint()`` works as well. On a cluster that
+    folder must not be a local one.
     """
     root = spark.conf.get(CHECKPOINT_CONF, None)
     if not root:
         root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_starmine"
+        if root.startswith(("/", "file:")) and not spark.sparkContext.master.startswith("local"):
+            raise ValueError(f"set {CHECKPOINT_CONF} to a folder that the driver and all executors share")
         spark.conf.set(CHECKPOINT_CONF, root)
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root.rstrip("/") + "/rdd")

@@ -147,15 +147,17 @@ def stream_guest_merge(spark: SparkSession, feed_path: str, feed_schema: T.Struc
     """Keep each guest's latest version from a stream of guest changes; returns the dimension."""
     stream = spark.readStream.schema(feed_schema).option("maxFilesPerTrigger", files_per_trigger).parquet(feed_path)
 
+    state_schema = T.StructType([*[feed_schema[c] for c in H.GUEST_COLUMNS], T.StructField(AMBIGUOUS, T.BooleanType())])
+
     def merge(batch: DataFrame, epoch_id: int) -> None:
-        state = H.latest_guest_versions(batch, wh.snapshot("dim_customers_latest"))
-        wh.write_snapshot("dim_customers_latest", state)
+        parts = wh.touched_parts(batch, ["cust_id"])
+        merged = H.latest_guest_versions(batch, wh.state("guest_state", state_schema, parts))
+        wh.write_state("guest_state", merged, ["cust_id"], parts)
+        tied = wh.state("guest_state", state_schema, parts).filter(AMBIGUOUS).drop(AMBIGUOUS)
+        wh.quarantine("guest_state", tied.withColumn("reason", F.lit("ambiguous_latest_version")), ["cust_id"])
 
     _run(stream, merge, checkpoint, "guest_stream")
-    state = wh.snapshot("dim_customers_latest")
-    if state is None:
-        return spark.createDataFrame([], feed_schema).select(*H.GUEST_COLUMNS)
-    return state.filter(~F.col(AMBIGUOUS)).select(*H.GUEST_COLUMNS)
+    return wh.state("guest_state", state_schema).filter(~F.col(AMBIGUOUS)).select(*H.GUEST_COLUMNS)
 
 
 ENROLMENT_STATE = schema(
@@ -170,26 +172,29 @@ def stream_enrolments(spark: SparkSession, feed_path: str, src: C.CollegeSources
 
     The held state is each enrolment's latest row with its id; a batch is merged by picking
     over held and new rows, so a regrade replaces the held grade and an older row never does.
-    New enrolments get ids above the largest held one.
+    New enrolments get ids above the largest held one. Only parts that the batch touches are
+    read and written, but for the held ids' maximum.
     """
     stream = spark.readStream.schema(src.grade_feed.schema).option("maxFilesPerTrigger", files_per_trigger).parquet(feed_path)
 
     def merge(batch: DataFrame, epoch_id: int) -> None:
-        held = wh.snapshot("enrolment_state", ENROLMENT_STATE)
+        parts = wh.touched_parts(batch, C.ENROLMENT_KEYS)
+        held = wh.state("enrolment_state", ENROLMENT_STATE, parts)
         rows = held.drop("enrollment_id").unionByName(batch.select(*C.GRADE_COLUMNS))
         picked = C.latest_grades(rows)
         clean, quarantined = C.resolve_enrolments(src, picked)
         wh.quarantine("fact_enrollment", quarantined, C.ENROLMENT_KEYS)
         ids = held.select(*C.ENROLMENT_KEYS, "enrollment_id")
         with_ids = clean.join(ids, C.ENROLMENT_KEYS, "left")
-        top = held.agg(F.coalesce(F.max("enrollment_id"), F.lit(0)).alias("_top"))
+        top = wh.state("enrolment_state", ENROLMENT_STATE).agg(F.coalesce(F.max("enrollment_id"), F.lit(0)).alias("_top"))
         new = with_ids.filter(F.col("enrollment_id").isNull()).drop("enrollment_id")
         numbered = row_numbers(new, ["recorded_at", "student_id", "course_id", "term_date"], "_r")
         numbered = numbered.withColumn("_k", F.lit(1)).join(F.broadcast(top.withColumn("_k", F.lit(1))), "_k")
         fresh = numbered.select(*C.GRADE_COLUMNS, (F.col("_top") + F.col("_r")).alias("enrollment_id"))
         old = with_ids.filter(F.col("enrollment_id").isNotNull()).select(*C.GRADE_COLUMNS, "enrollment_id")
-        wh.write_snapshot("enrolment_state", old.unionByName(fresh).select(*[f.name for f in ENROLMENT_STATE.fields]))
+        merged = old.unionByName(fresh).select(*ENROLMENT_STATE.names)
+        wh.write_state("enrolment_state", merged, C.ENROLMENT_KEYS, parts)
 
     _run(stream, merge, checkpoint, "grade_stream")
-    state = wh.snapshot("enrolment_state", ENROLMENT_STATE)
+    state = wh.state("enrolment_state", ENROLMENT_STATE)
     return state.select("enrollment_id", "student_id", "course_id", date_key("term_date").alias("time_id"), "grade")

@@ -37,40 +37,51 @@ def test_guest_upsert_in_ordered_batches_equals_whole_feed(spark, sf0001, scratc
     src = H.HotelSources.read(spark, sf0001)
     wh = H.hotel_warehouse(spark, scratch_dir + "/dw")
     feed = src.guest_feed
-    cut = feed.approxQuantile("cust_id", [0.5], 0.0)[0]
-    H.upsert_guests(wh, feed.filter(F.col("cust_id") <= cut))
-    H.upsert_guests(wh, feed.filter(F.col("cust_id") > cut))
+    times = sorted(r[0] for r in feed.select("updated_at").distinct().collect())
+    cut = times[len(times) // 2]
+    both = feed.groupBy("cust_id").agg(F.min("updated_at").alias("a"), F.max("updated_at").alias("b"))
+    assert both.filter((F.col("a") <= cut) & (F.col("b") > cut)).count() > 0  # some have versions in both
+    H.upsert_guests(wh, feed.filter(F.col("updated_at") <= cut))
+    H.upsert_guests(wh, feed.filter(F.col("updated_at") > cut))
     state = H.upsert_guests(wh, feed)  # merging again changes nothing
     whole = H.latest_guest_versions(feed)
     cols = H.GUEST_COLUMNS + ["_ambiguous"]
     assert sorted(map(tuple, state.select(*cols).collect()), key=str) == sorted(map(tuple, whole.select(*cols).collect()), key=str)
 
 
-# The classic weather rows used to teach entropy and naive Bayes (public textbook data).
-WEATHER = [
-    ("Sunny", "Hot", "High", "Weak", "No"), ("Sunny", "Hot", "High", "Strong", "No"),
-    ("Overcast", "Hot", "High", "Weak", "Yes"), ("Rain", "Mild", "High", "Weak", "Yes"),
-    ("Rain", "Cool", "Normal", "Weak", "Yes"), ("Rain", "Cool", "Normal", "Strong", "No"),
-    ("Overcast", "Cool", "Normal", "Strong", "Yes"), ("Sunny", "Mild", "High", "Weak", "No"),
-    ("Sunny", "Cool", "Normal", "Weak", "Yes"), ("Rain", "Mild", "Normal", "Weak", "Yes"),
-    ("Sunny", "Mild", "Normal", "Strong", "Yes"), ("Overcast", "Mild", "High", "Strong", "Yes"),
-    ("Overcast", "Hot", "Normal", "Weak", "Yes"), ("Rain", "Mild", "High", "Strong", "No"),
+# Made-up loan requests of a library: kind, age group, season, and whether the item came back late.
+LOANS = [
+    ("Novel", "Adult", "Summer", "Yes"), ("Novel", "Child", "Summer", "No"), ("Atlas", "Adult", "Winter", "No"),
+    ("Novel", "Adult", "Winter", "Yes"), ("Film", "Child", "Winter", "No"), ("Film", "Adult", "Summer", "Yes"),
+    ("Atlas", "Child", "Winter", "No"), ("Film", "Child", "Summer", "Yes"), ("Novel", "Child", "Winter", "No"),
+    ("Atlas", "Adult", "Summer", "No"), ("Film", "Adult", "Winter", "No"),
 ]
-WEATHER_COLS = ["outlook", "temperature", "humidity", "wind"]
-
-
-def test_entropy_gain_and_naive_bayes_on_weather_rows(spark):
-    df = spark.createDataFrame([(i + 1, *r) for i, r in enumerate(WEATHER)], "id long, " + ", ".join(f"{c} string" for c in WEATHER_COLS) + ", play string")
-    assert round(label_entropy(df, "play").first()["entropy"], 6) == 0.940286
-    gains = {r["feature"]: round(r["gain"], 6) for r in information_gain(df, WEATHER_COLS, "play").collect()}
-    assert gains == {"outlook": 0.24675, "temperature": 0.029223, "humidity": 0.151836, "wind": 0.048127}
-    pri = class_priors(df, "play")
-    lk = likelihoods(df, WEATHER_COLS, "play")
-    scored = {r["id"]: r for r in nb_predict(df, WEATHER_COLS, "play", pri, lk, ["No", "Yes"]).collect()}
-    wrong = [i for i, r in scored.items() if r["predicted"] != r["play"]]
-    assert wrong == [6]
-    assert round(scored[1]["score_yes"], 6) == -4.954065 and round(scored[1]["score_no"], 6) == -3.59617
-    assert round(scored[3]["score_no"], 6) == -16.900855
+LOAN_COLS = ["kind", "age", "season"]
+
+
+def _entropy(labels):
+    return -sum(c / len(labels) * math.log2(c / len(labels)) for c in Counter(labels).values())
+
+
+def test_entropy_gain_and_naive_bayes_by_hand(spark):
+    df = spark.createDataFrame([(i, *r) for i, r in enumerate(LOANS)], "id int, kind string, age string, season string, late string")
+    labels = [r[-1] for r in LOANS]
+    assert abs(label_entropy(df, "late").first()["entropy"] - _entropy(labels)) < 1e-12
+    gains = {r["feature"]: r["gain"] for r in information_gain(df, LOAN_COLS, "late").collect()}
+    for k, name in enumerate(LOAN_COLS):
+        parts = [[r[-1] for r in LOANS if r[k] == v] for v in {r[k] for r in LOANS}]
+        want = _entropy(labels) - sum(len(p) / len(LOANS) * _entropy(p) for p in parts)
+        assert abs(gains[name] - want) < 1e-12
+    scored = nb_predict(df, LOAN_COLS, "late", class_priors(df, "late"), likelihoods(df, LOAN_COLS, "late"), ["No", "Yes"])
+    for got in scored.collect():
+        row = LOANS[got["id"]]
+        chance = {}
+        for c in ("No", "Yes"):
+            mine = [r for r in LOANS if r[-1] == c]
+            chance[c] = len(mine) / len(LOANS) * math.prod(sum(r[k] == row[k] for r in mine) / len(mine) for k in range(3))
+            if chance[c]:
+                assert abs(got[f"score_{c.lower()}"] - math.log(chance[c])) < 1e-9
+        assert got["predicted"] == max(chance, key=chance.get)
 
 
 def _tree_by_hand(rows, features, classes, depth=0, node=1, out=None, max_depth=3):

@@ -1,6 +1,7 @@
 """Operators on small rows built here, checked against brute-force computations."""
 
 import math
+import os
 import random
 
 import numpy as np
@@ -14,6 +15,8 @@ from starmine.operators.kmeans import kmeans
 from starmine.operators.ranking import row_numbers, row_numbers_within
 from starmine.operators.versions import AMBIGUOUS, pick_version
 from starmine.operators.ward import flat_clusters, top_levels, ward_linkage
+from starmine.operators.warehouse import Warehouse
+from starmine.sources.text import numbered_lines
 
 
 def test_capitalise_first_only_first_character(spark):
@@ -101,6 +104,53 @@ def test_pagerank_matches_power_iteration(spark):
         assert abs(got[i] - want[i]) <= 1e-9 * want[i] + 1e-15
 
 
+def test_stopped_pagerank_goes_on_from_saved_ranks(spark, scratch_dir):
+    random.seed(4)
+    vertices = spark.range(30).withColumnRenamed("id", "node")
+    pairs = spark.createDataFrame(sorted({(random.randrange(30), random.randrange(25)) for _ in range(60)}), "src long, dst long")
+    edges, _ = graph_edges(vertices, pairs)
+    whole = {r["node"]: r["score"] for r in pagerank(vertices, edges, tol=1e-4).collect()}
+    pagerank(vertices, edges, max_iter=7, checkpoint_every=3, state_dir=scratch_dir)  # stops early
+    spark.range(3).write.parquet(f"{scratch_dir}/ranks-half-written")
+    resumed = {r["node"]: r["score"] for r in pagerank(vertices, edges, tol=1e-4, checkpoint_every=3, state_dir=scratch_dir).collect()}
+    assert resumed.keys() == whole.keys() and all(abs(resumed[k] - whole[k]) < 1e-12 for k in whole)
+    steps = sorted(r["step"] for r in spark.read.parquet(f"{scratch_dir}/steps").collect())
+    assert steps[:4] == [0, 0, 3, 6] and len(set(steps[1:])) == len(steps) - 1  # no step is done twice
+    # Other damping, same folder: nothing is taken over.
+    other = {r["node"]: r["score"] for r in pagerank(vertices, edges, damping=0.5, tol=1e-2, state_dir=scratch_dir).collect()}
+    fresh = {r["node"]: r["score"] for r in pagerank(vertices, edges, damping=0.5, tol=1e-2).collect()}
+    assert all(abs(other[k] - fresh[k]) < 1e-12 for k in fresh)
+
+
+def test_lines_are_numbered_in_file_order(spark, scratch_dir):
+    lines = [f"line {i}" * (i % 5) for i in range(3000)]  # some are empty
+    for name, part in (("part-1.txt", lines[1000:]), ("part-0.txt", lines[:1000])):
+        with open(os.path.join(scratch_dir, name), "w") as f:
+            f.write("".join(x + "\n" for x in part))
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")  # many blocks a file
+    try:
+        got = sorted(map(tuple, numbered_lines(spark, scratch_dir).collect()))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert got == [(i + 1, x) for i, x in enumerate(lines)]
+
+
+def test_state_merge_writes_only_touched_parts(spark, scratch_dir):
+    wh = Warehouse(spark, scratch_dir + "/dw", "state_parts")
+    rows = spark.range(1000).withColumn("v", F.lit(1))
+    wh.write_state("s", rows, ["id"], wh.touched_parts(rows, ["id"]))
+    batch = spark.createDataFrame([(5, 2), (5000, 2)], "id long, v int")
+    parts = wh.touched_parts(batch, ["id"])
+    held = wh.state("s", rows.schema, parts)
+    assert 0 < held.count() < 200
+    wh.write_state("s", held.join(batch, "id", "left_anti").union(batch), ["id"], parts)
+    folders = sorted(x for x in os.listdir(scratch_dir + "/dw/s/state") if x.startswith("state_folder"))
+    assert len([x for x in os.listdir(f"{scratch_dir}/dw/s/state/{folders[1]}") if "=" in x]) == len(parts) <= 2
+    want = {i: 1 for i in range(1000)} | {5: 2, 5000: 2}
+    assert {r["id"]: r["v"] for r in wh.state("s", rows.schema).collect()} == want
+
+
 def test_kmeans_matches_lloyd(spark):
     rng = np.random.default_rng(7)
     pts = np.vstack([rng.normal(c, 0.5, size=(30, 3)) for c in (0.0, 4.0, 8.0)])
@@ -162,8 +212,6 @@ def test_ward_linkage_matches_greedy(spark, block_rows):
 
 
 def test_snapshot_write_goes_on_after_a_stopped_one(spark, scratch_dir):
-    from starmine.operators.warehouse import Warehouse
-
     wh = Warehouse(spark, f"{scratch_dir}/stopped", "stopped_writes")
     wh.write_snapshot("t", spark.range(3))
     # A stopped write: its files are there, but the log does not know them.
