@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-PARTS = 64
+PARTS = 32
 _PLACE = T.StructType().add("state_folder", "string").add("state_part", "integer")
 _LOG = "version long, folder string, parts array<int>"
 _NAME = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
