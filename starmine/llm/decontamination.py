@@ -1,14 +1,17 @@
 """Find passages of benchmark items in training documents.
 
-Seeds are short runs of an item's words: of every few neighbouring runs, the one that the
-fewest documents hold. Where a document has a seed, the item is aligned with the words around
-it (Smith-Waterman), so edited and paraphrased copies are found as well as exact ones, while
-common phrases alone do not count.
+An item is aligned with a document's words (Smith-Waterman), so edited and paraphrased copies
+are found as well as exact ones. Only places that cannot reach the wanted score are passed
+over: an alignment with a given share of the best score matches at least that share of the
+item's words, within a bounded stretch of the document.
+
+Common words hardly tell such places. If ``need`` of an item's n words must match, at least k of
+any n - need + k of them do, so the words that most items have can be left out of the count.
+For k = 1 these are an item's seeds, by which documents find the items to look at.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -19,22 +22,31 @@ from pyspark.sql import functions as F
 
 from starmine.llm.texts import PLAIN, byte_values
 
-RUN = 3  # words of a seed
-NEIGHBOURS = 4  # runs of which the rarest is a seed
+LEAST_WORDS = 3  # of an item that is looked for
 MATCH, MISS, GAP = 2, -1, -1
-_ID_BITS = 21
+# Share of the matching words that the count of an item's rarer words asks for. Any share finds
+# the same passages; a higher one looks at more words and aligns less often.
+COUNTED = 0.75
 # Benchmark items sent to all tasks at once; further ones follow in further passes.
 ITEM_BLOCK = 20_000
 
 
 @dataclass
 class Items:
-    """A block of benchmark items: word numbers (from 1), item texts and seeds."""
-
-    words: dict[bytes, int]
-    texts: dict[int, np.ndarray]
-    runs: np.ndarray  # sorted runs that count as seeds (before counting: all runs)
-    places: dict[int, list[tuple[int, int]]]  # run: item and offset
+    """A block of benchmark items, for alignments with at least a share ``least`` of the best score."""
+
+    least: float
+    words: dict[bytes, int]  # numbers from 1
+    ids: list[int]
+    texts: list[np.ndarray]
+    reach: np.ndarray  # words that an alignment with the wanted share can span
+    need: np.ndarray  # how many of an item's rarer words must match
+    rare: np.ndarray  # the rarer words, item by item, each once
+    times: np.ndarray  # how often the item has each
+    starts: np.ndarray  # of each item in ``rare``
+    sizes: np.ndarray
+    seeded: np.ndarray  # items by seed word
+    seeds: np.ndarray  # where each word's items start in ``seeded``
 
     def numbers(self, raw: bytes) -> np.ndarray:
         """The text's words as numbers; 0 for words that no item has."""
@@ -42,110 +54,131 @@ class Items:
         get = self.words.get
         return np.fromiter([get(w, 0) for w in words], np.int64, len(words))
 
-    def found(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Positions and values of the block's runs in a text."""
-        at = np.flatnonzero(runs_known(numbers))
-        runs = packed(numbers, at)
-        if not len(self.runs) or not len(at):
-            return at[:0], runs[:0]
-        near = np.minimum(np.searchsorted(self.runs, runs), len(self.runs) - 1)
-        hit = self.runs[near] == runs
-        return at[hit], runs[hit]
-
-
-def runs_known(numbers: np.ndarray) -> np.ndarray:
-    known = numbers > 0
-    return known[: len(known) - RUN + 1] & known[1 : len(known) - RUN + 2] & known[2:] if len(known) >= RUN else known[:0]
-
-
-def packed(numbers: np.ndarray, at: np.ndarray) -> np.ndarray:
-    return (numbers[at] << (2 * _ID_BITS)) | (numbers[at + 1] << _ID_BITS) | numbers[at + 2]
-
-
-def item_block(rows: list[tuple[int, bytes]]) -> Items:
+    def candidates(self, numbers: np.ndarray) -> np.ndarray:
+        """Items of which a text has enough words, anywhere."""
+        present = np.zeros(len(self.words) + 1, dtype=bool)
+        present[numbers] = True
+        present[0] = False
+        found = np.flatnonzero(present)
+        items = np.unique(self.seeded[_ranges(self.seeds[found], self.seeds[found + 1] - self.seeds[found])])
+        if not len(items):
+            return items
+        sizes = self.sizes[items]
+        rare = _ranges(self.starts[items], sizes)
+        held = present[self.rare[rare]] * self.times[rare]
+        return items[np.add.reduceat(held, np.cumsum(sizes) - sizes) >= self.need[items]]
+
+    def stretches(self, numbers: np.ndarray) -> Iterator[tuple[int, list[tuple[int, int]]]]:
+        """Items, each with the parts of a text that hold every alignment with the wanted share.
+
+        These surround all runs of ``reach`` words with ``need`` of the item's rarer words, where a
+        word counts as often as the item has it at most.
+        """
+        items = self.candidates(numbers)
+        if not len(items):
+            return
+        places = np.argsort(numbers, kind="stable")
+        ends = np.cumsum(np.bincount(numbers, minlength=len(self.words) + 1))
+        rare = _ranges(self.starts[items], self.sizes[items])
+        word, owner = self.rare[rare], np.repeat(np.arange(len(items)), self.sizes[items])
+        sizes = ends[word] - ends[word - 1]
+        place, owner = places[_ranges(ends[word - 1], sizes)], np.repeat(owner, sizes)
+        # An occurrence counts for runs that start after the one ``times`` occurrences before it.
+        before = np.arange(len(place)) - np.repeat(self.times[rare], sizes)
+        since = np.where(before >= np.repeat(np.cumsum(sizes) - sizes, sizes), place[before] + 1, 0)
+        since = np.maximum(since, place - self.reach[items][owner] + 1)
+        # Items follow each other, each with its own copy of the text's positions.
+        since, place = np.sort(since + owner * len(numbers)), np.sort(place + owner * len(numbers))
+        held = np.searchsorted(since, place, side="right") - np.arange(len(place))
+        owner, place = np.divmod(place, len(numbers))
+        enough = held >= self.need[items][owner]
+        owner, place = owner[enough], place[enough]
+        for part in np.split(np.arange(len(owner)), np.flatnonzero(np.diff(owner)) + 1) if len(owner) else []:
+            item, at = int(items[owner[part[0]]]), place[part]
+            reach = int(self.reach[item])
+            groups = np.split(at, np.flatnonzero(np.diff(at) >= 2 * reach) + 1)
+            # An alignment may begin with common words, before its first rarer one.
+            yield item, [(max(0, int(g[0]) - reach), int(g[-1]) + reach) for g in groups]
+
+
+def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The numbers from each start on, ``sizes`` of them, one range after the other."""
+    return np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+
+
+def item_block(rows: list[tuple[int, bytes]], least: float) -> Items:
     words: dict[bytes, int] = {}
-    texts, places = {}, defaultdict(list)
+    texts = {}
     for item, raw in rows:
         numbers = np.array([words.setdefault(w, len(words) + 1) for w in raw.translate(PLAIN).split()], dtype=np.int64)
-        if len(numbers) < RUN:
-            continue
-        texts[item] = numbers
-        for at, run in enumerate(packed(numbers, np.arange(len(numbers) - RUN + 1)).tolist()):
-            places[run].append((item, at))
-    return Items(words, texts, np.array(sorted(places), dtype=np.int64), dict(places))
-
-
-def rare_seeds(items: Items, documents: dict[int, int]) -> Items:
-    """Keep of every ``NEIGHBOURS`` neighbouring runs the one in the fewest documents."""
-    places = defaultdict(list)
-    for item, numbers in items.texts.items():
-        runs = packed(numbers, np.arange(len(numbers) - RUN + 1)).tolist()
-        for at in range(0, len(runs), NEIGHBOURS):
-            part = runs[at : at + NEIGHBOURS]
-            best = min(range(len(part)), key=lambda k: documents.get(part[k], 0))
-            places[part[best]].append((item, at + best))
-    return Items(items.words, items.texts, np.array(sorted(places), dtype=np.int64), dict(places))
+        if len(numbers) >= LEAST_WORDS:
+            texts[item] = numbers
+    none = np.zeros(0, dtype=np.int64)
+    spread = np.bincount(np.concatenate([none, *map(np.unique, texts.values())]), minlength=len(words) + 1)
+    rare, seeds, need = [], [], []
+    for text in texts.values():
+        matches = max(1, int(np.ceil(least * len(text) - 1e-9)))
+        need.append(max(1, int(matches * COUNTED)))
+        rarest_first = text[np.argsort(spread[text], kind="stable")]
+        rare.append(np.unique(rarest_first[: len(text) - matches + need[-1]], return_counts=True))
+        seeds.append(np.unique(rarest_first[: len(text) - matches + 1]))
+    sizes = np.array([len(word) for word, _ in rare], dtype=np.int64)
+    all_seeds = np.concatenate([none, *seeds])
+    return Items(
+        least=least,
+        words=words,
+        ids=list(texts),
+        texts=list(texts.values()),
+        # At most all words match, and the others in between cost no more than the score can spare.
+        reach=np.array([int((3 - 2 * least) * len(t)) + 1 for t in texts.values()], dtype=np.int64),
+        need=np.array(need, dtype=np.int64),
+        rare=np.concatenate([none, *(word for word, _ in rare)]),
+        times=np.concatenate([none, *(times for _, times in rare)]),
+        starts=np.cumsum(sizes) - sizes,
+        sizes=sizes,
+        seeded=np.repeat(np.arange(len(seeds)), [len(x) for x in seeds])[np.argsort(all_seeds, kind="stable")],
+        seeds=np.r_[0, np.cumsum(np.bincount(all_seeds, minlength=len(words) + 1))],
+    )
 
 
 def align(item: np.ndarray, passage: np.ndarray) -> tuple[int, int]:
-    """Best local alignment: its score and the position after its last word in the passage."""
+    """Best local alignment: its score and the (first) position after its last word in the passage."""
+    # Scores are kept with the cost of a gap up to their position added, so that a running
+    # maximum carries them across gaps.
     steps = -GAP * np.arange(len(passage) + 1)
-    above, best, end = np.zeros(len(passage) + 1, dtype=np.int64), 0, 0
+    row, top = steps, steps
     for word in item:
-        row = np.zeros_like(above)
-        row[1:] = np.maximum(above[:-1] + np.where(passage == word, MATCH, MISS), above[1:] + GAP)
-        above = np.maximum.accumulate(np.maximum(row, 0) + steps) - steps
-        if above.max() > best:
-            best, end = int(above.max()), int(above.argmax())
-    return best, end
+        diagonal = row[:-1] + np.where(passage == word, MATCH - GAP, MISS - GAP)
+        row = np.maximum(row + GAP, steps)
+        np.maximum(row[1:], diagonal, out=row[1:])
+        np.maximum.accumulate(row, out=row)
+        top = np.maximum(top, row)
+    scores = top - steps
+    end = int(scores.argmax())
+    return int(scores[end]), end
 
 
-def passages(items: Items, raw: bytes, least: float) -> Iterator[tuple[int, float, int]]:
+def passages(items: Items, raw: bytes) -> Iterator[tuple[int, float, int]]:
     """Items that a text holds: item, share of the best possible score, end of the passage in words."""
     numbers = items.numbers(raw)
-    starts = defaultdict(list)
-    for at, run in zip(*(x.tolist() for x in items.found(numbers)), strict=True):
-        for item, offset in items.places[run]:
-            starts[item].append(at - offset)
-    for item, where in sorted(starts.items()):
-        text = items.texts[item]
-        margin, best = len(text) // 4 + RUN, (0, 0)
-        where = np.unique(where)
-        for group in np.split(where, np.flatnonzero(np.diff(where) > len(text)) + 1):
-            first = max(0, int(group[0]) - margin)
-            score, end = align(text, numbers[first : int(group[-1]) + len(text) + margin])
+    for k, parts in items.stretches(numbers):
+        text, best = items.texts[k], (0, 0)
+        for first, last in parts:
+            score, end = align(text, numbers[first:last])
             best = max(best, (score, -(first + end)))
         share = best[0] / (MATCH * len(text))
-        if share >= least:
-            yield item, share, -best[1]
-
-
-def _count_runs(docs: DataFrame, items: Items) -> dict[int, int]:
-    """In how many rows of ``docs`` each run of the block stands."""
-    shared = docs.sparkSession.sparkContext.broadcast(items)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = shared.value
-        counts = np.zeros(len(known.runs), dtype=np.int64)
-        for batch in batches:
-            for raw in byte_values(batch.column(0)):
-                counts[np.searchsorted(known.runs, np.unique(known.found(known.numbers(raw))[1]))] += 1
-        some = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_arrays([pa.array(known.runs[some]), pa.array(counts[some])], ["run", "n"])
-
-    rows = docs.select("text").mapInArrow(run, "run long, n long").groupBy("run").agg(F.sum("n").alias("n"))
-    return {r["run"]: r["n"] for r in rows.collect()}
+        if best[0] and share >= items.least:
+            yield items.ids[k], share, -best[1]
 
 
-def benchmark_blocks(docs: DataFrame, benchmark: DataFrame) -> Iterator[Items]:
-    """The benchmark in blocks of about ``ITEM_BLOCK`` items, seeds chosen by counts over all ``docs``."""
+def benchmark_blocks(benchmark: DataFrame, least: float) -> Iterator[Items]:
+    """The benchmark in blocks of about ``ITEM_BLOCK`` items."""
     blocks = max(1, -(-benchmark.count() // ITEM_BLOCK))
     for block in range(blocks):
         part = benchmark.filter(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == block).select(
             "item_id", F.encode(F.coalesce("text", F.lit("")), "UTF-8").alias("raw")
         )
-        items = item_block(sorted((r["item_id"], bytes(r["raw"])) for r in part.na.drop().collect()))
-        yield rare_seeds(items, _count_runs(docs, items))
+        yield item_block(sorted((r["item_id"], bytes(r["raw"])) for r in part.na.drop().collect()), least)
 
 
 def benchmark_passages(docs: DataFrame, benchmark: DataFrame, least: float = 0.5) -> DataFrame:
@@ -159,7 +192,7 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, least: float = 0.5
     spark, out = docs.sparkSession, None
     id_type = docs.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {id_type}, item_id long, score double, end_word long"
-    for items in benchmark_blocks(docs, benchmark):
+    for items in benchmark_blocks(benchmark, least):
         shared = spark.sparkContext.broadcast(items)
 
         def run(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
@@ -167,7 +200,7 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, least: float = 0.5
                 rows = [
                     (at, *hit)
                     for at, raw in enumerate(byte_values(batch.column(1)))
-                    for hit in passages(shared.value, raw, least)
+                    for hit in passages(shared.value, raw)
                 ]
                 at, item, score, end = zip(*rows, strict=True) if rows else ((), (), (), ())
                 columns = [pa.array(item, pa.int64()), pa.array(score, pa.float64()), pa.array(end, pa.int64())]
@@ -182,13 +215,13 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, least: float = 0.5
 def without_benchmark_passages(docs: DataFrame, benchmark: DataFrame, least: float = 0.5) -> DataFrame:
     """The rows of ``docs`` that hold no benchmark item, with all their columns."""
     kept = docs
-    for items in benchmark_blocks(docs, benchmark):
+    for items in benchmark_blocks(benchmark, least):
         shared = docs.sparkSession.sparkContext.broadcast(items)
 
         def run(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 texts = byte_values(batch.column(batch.schema.get_field_index("text")))
-                clean = [next(passages(shared.value, raw, least), None) is None for raw in texts]
+                clean = [next(passages(shared.value, raw), None) is None for raw in texts]
                 yield batch.filter(pa.array(clean, pa.bool_()))
 
         kept = kept.mapInArrow(run, docs.schema)

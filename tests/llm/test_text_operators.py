@@ -205,6 +205,36 @@ def test_leaks_are_found_exact_and_edited(spark):
     assert decontamination.benchmark_passages(docs, benchmark.limit(0)).count() == 0
 
 
+def test_every_copy_above_the_threshold_is_found(spark):
+    rng = random.Random(9)
+    items = [(i, words(rng, n)) for i, n in enumerate([30, 38, 60])]
+    texts = []
+    for _, text in items:
+        for step in (3, 4, 5, 6):  # every so manieth word replaced, or one put in after as many
+            copy = text.split()
+            texts.append([f"x{k}" if k % step == step - 1 else w for k, w in enumerate(copy)])
+            texts.append([v for k, w in enumerate(copy) for v in ([w, "new"] if k % step == step - 1 else [w])])
+        texts.append([v for w in text.split() for v in (w, "new")])
+        texts.append(text.split()[: len(text.split()) // 2 - 1])
+        texts.append(sorted(text.split()))
+    texts = [words(rng, 90).split() + t + words(rng, 90).split() for t in texts] + [(items[0][1] + " ").split() * 2]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    want = {}
+    for d, text in enumerate(texts):
+        for i, item in items:
+            above, best = [0] * (len(text) + 1), (0, 0)
+            for word in item.split():
+                row = [0]
+                for k, other in enumerate(text):
+                    row.append(max(0, above[k] + (2 if word == other else -1), above[k + 1] - 1, row[k] - 1))
+                above, best = row, max(best, max((s, -k) for k, s in enumerate(row)))
+            if best[0] >= len(item.split()):
+                want[d, i] = (best[0] / 2 / len(item.split()), -best[1])
+    assert len(want) == 3 * 9 + 1
+    found = decontamination.benchmark_passages(docs, spark.createDataFrame(items, "item_id long, text string"))
+    assert {(r.doc_id, r.item_id): (r.score, r.end_word) for r in found.collect()} == want
+
+
 @pytest.mark.parametrize("label", ["quality", "toxic"])
 def test_classifiers_on_held_out_labels(spark, sf001, label):
     docs = spark.read.parquet(os.path.join(sf001, "documents.parquet"))
