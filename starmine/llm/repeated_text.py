@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmine.llm.running import running_total
 from starmine.llm.suffixes import long_common_prefixes, sorted_suffixes
 from starmine.llm.texts import byte_values
 from starmine.session import Materialiser
@@ -29,6 +30,10 @@ SEED_BYTES = 24
 STRETCH = 2**20
 # Bytes of different pieces whose suffixes are sorted together; seeds are never split.
 SORTED_BYTES = 2**19
+# Different texts under one id are told apart by their positions: the n-th has its own from
+# n * 2^31 on, as no text is longer than that.
+TEXT_BITS = 31
+CHUNK_ROWS = 4096
 
 _A, _B, _C, _D, _BASE = (np.uint64(x | 1) for x in np.random.default_rng(100).integers(2**62, 2**64, 5, np.uint64))
 _INVERSE = np.uint64(pow(int(_BASE), -1, 2**64))
@@ -88,10 +93,10 @@ class PieceFinder:
         return text, seed, content ^ (content >> np.uint64(32)), first - starts[text], after - first
 
 
-def _stretches(texts: Iterator[tuple[int, bytes]], length: int) -> Iterator[tuple[np.ndarray, ...]]:
-    """Texts of at least ``length`` bytes, joined up to STRETCH bytes: data, ids, offsets, starts, ends."""
+def _stretches(texts: Iterator[tuple[int, int, bytes]], length: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """Texts, given with id and first position, of at least ``length`` bytes, joined up to STRETCH bytes: data, ids, offsets, starts, ends."""
     parts, size = [], 0
-    for doc_id, raw in texts:
+    for doc_id, base, raw in texts:
         for at in range(0, max(1, len(raw) - length + 1), STRETCH - length + 1):
             part = raw[at : at + STRETCH]
             if len(part) < length:
@@ -99,7 +104,7 @@ def _stretches(texts: Iterator[tuple[int, bytes]], length: int) -> Iterator[tupl
             if size + len(part) > STRETCH:
                 yield _joined(parts)
                 parts, size = [], 0
-            parts.append((doc_id, at, part))
+            parts.append((doc_id, base + at, part))
             size += len(part)
     if parts:
         yield _joined(parts)
@@ -120,7 +125,8 @@ def _find_pieces(length: int):
         finder = PieceFinder(length)
         for batch in batches:
             found = []
-            texts = zip(batch.column(0).to_pylist(), byte_values(batch.column(1)), strict=True)
+            bases = (version << TEXT_BITS for version in batch.column(1).to_pylist())
+            texts = zip(batch.column(0).to_pylist(), bases, byte_values(batch.column(2)), strict=True)
             for data, ids, offsets, starts, ends in _stretches(texts, length):
                 text, seed, content, first, windows = finder.pieces(data, starts, ends)
                 found.append((seed.view(np.int64), content.view(np.int64), ids[text], offsets[text] + first, windows))
@@ -258,6 +264,15 @@ def _kept(raw: bytes, runs: pa.ListScalar, length: int) -> tuple[int, int, str]:
     return sum(end - start for start, end in spans), len(spans), digest.hexdigest()
 
 
+def _versions(docs: DataFrame, save: Materialiser) -> DataFrame:
+    """``place, digest, version``: numbers from 1 for all but one of the different texts under an id."""
+    texts = save(docs.select("place", "digest").distinct())
+    chunks = max(1, texts.count() // CHUNK_ROWS)
+    cut = texts.withColumn("chunk", F.floor((F.col("digest") / F.lit(2.0**64) + 0.5) * chunks))
+    numbered = running_total(cut, "place", "chunk", ["digest"], F.lit(1), "version")
+    return save(numbered.filter("version > 0").select("place", "digest", F.col("version").cast("long").alias("version")))
+
+
 def cut_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
     """``doc_id, n_bytes, n_removed, n_spans, kept_sha256`` for every row of ``docs`` (doc_id, text).
 
@@ -267,38 +282,52 @@ def cut_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
     runs; ``kept_sha256`` is the digest of the bytes that are left.
 
     A null text counts as empty. Rows that repeat an id and text are one document, returned as
-    often as given; should an id have different texts, what is found in either is cut from
-    both. Documents without an id come first in order and count as one.
+    often as given. Different texts under one id are documents of their own, in a fixed order.
+    Documents without an id come first.
     """
     save = Materialiser(docs.sparkSession, "repeated_text")
-    texts = docs.select("doc_id", F.coalesce("doc_id", F.lit(-(2**62))).cast("long").alias("place"), "text")
-    pieces = texts.select("place", "text").mapInArrow(_find_pieces(length), _PIECE)
+    placed = docs.select(
+        "doc_id",
+        F.coalesce("doc_id", F.lit(-(2**62))).cast("long").alias("place"),
+        F.xxhash64(F.coalesce("text", F.lit(""))).alias("digest"),
+        "text",
+    )
+    texts = placed.join(_versions(placed, save), ["place", "digest"], "left").select(
+        "doc_id", "place", F.coalesce("version", F.lit(0)).cast("long").alias("version"), "text"
+    )
+    key = ["place", "version"]
+    version, start = F.shiftright("start", TEXT_BITS).alias("version"), F.col("start").bitwiseAND(F.lit(2**TEXT_BITS - 1))
+    pieces = texts.select(*key, "text").mapInArrow(_find_pieces(length), _PIECE)
     ordered = pieces.repartition("seed").sortWithinPartitions("seed", "content", "doc_id", "start")
     sorted_out = save(ordered.mapInArrow(_sort_out, "seed long, doc_id long, start long, windows int"))
 
     wanted = (
         sorted_out.filter("seed IS NOT NULL")
-        .groupBy(F.col("doc_id").alias("place"))
+        .groupBy(F.col("doc_id").alias("place"), version)
         .agg(F.collect_list(F.struct("seed", "start", "windows")).alias("pieces"))
     )
     raw = F.encode("text", "UTF-8")
-    cut_out = texts.join(wanted, "place").select("place", F.explode("pieces").alias("p"), raw.alias("raw"))
+    cut_out = texts.join(wanted, key).select("place", F.explode("pieces").alias("p"), raw.alias("raw"))
     compared = (
         cut_out.select(
             F.col("p.seed").alias("seed"),
             F.col("place").alias("doc_id"),
             F.col("p.start").alias("start"),
-            F.col("raw").substr((F.col("p.start") + 1).cast("int"), F.col("p.windows") + length - 1).alias("piece"),
+            F.col("raw")
+            .substr((F.col("p.start").bitwiseAND(F.lit(2**TEXT_BITS - 1)) + 1).cast("int"), F.col("p.windows") + length - 1)
+            .alias("piece"),
         )
         .repartition("seed")
         .sortWithinPartitions("seed")
         .mapInArrow(_compare(length), "doc_id long, start long, windows int")
     )
     repeated = sorted_out.filter("seed IS NULL").select("doc_id", "start", "windows").union(compared)
-    runs = repeated.groupBy(F.col("doc_id").alias("place")).agg(F.collect_list(F.struct("start", "windows")).alias("runs"))
+    runs = repeated.groupBy(F.col("doc_id").alias("place"), version).agg(
+        F.collect_list(F.struct(start.alias("start"), "windows")).alias("runs")
+    )
     id_type = docs.schema["doc_id"].dataType.simpleString()
     return (
-        texts.join(runs, "place", "left")
+        texts.join(runs, key, "left")
         .select("doc_id", "text", "runs")
         .mapInArrow(
             _cut(length), f"doc_id {id_type}, n_bytes long, n_removed long, n_spans long, kept_sha256 string"

@@ -82,6 +82,18 @@ def test_cut_repeats_equals_scan_of_all_strings(docs, rows):
     assert {-1 if r[0] is None else r[0]: tuple(r[1:]) for r in got} == want
 
 
+def test_cut_repeats_tells_texts_under_one_id_apart(spark):
+    rng = random.Random(5)
+    passage = words(rng, 60)
+    texts = [words(rng, 100) + passage + words(rng, 9) + passage, words(rng, 20), words(rng, 150), words(rng, 200), "", None]
+    rows = [(i, t) for i in (None, 7) for t in ([*texts] if i is None else [words(rng, 200), words(rng, 5)])]
+    rows += [(8, passage), (7, texts[3])]
+    got = cut_repeats(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)).collect()
+    size = len(passage)
+    want = [(i, len(t or ""), {texts[0]: size, passage: size}.get(t, len(t or "") if (i, t) == (7, texts[3]) else 0)) for i, t in rows]
+    assert sorted((str(r.doc_id), r.n_bytes, r.n_removed) for r in got) == sorted((str(i), n, gone) for i, n, gone in want)
+
+
 def test_common_prefixes_by_increasing_length():
     codes = np.array([*np.random.default_rng(1).integers(1, 4, 300), 0])
     order = sorted_suffixes(codes, 6)
