@@ -145,10 +145,18 @@ def near_duplicates(docs: DataFrame, words: int = 4, max_bits: int = 4) -> DataF
 
 
 def without_near_duplicates(docs: DataFrame, words: int = 4, max_bits: int = 4) -> DataFrame:
-    """One row of each group of linked documents: that with the smallest doc_id.
+    """One row of each group of linked documents: that with the smallest doc_id, null last.
 
-    Rows that repeat this id are reduced to one as well, and all columns stay as they are.
+    Rows are told apart by id and text, so different texts under one id, or without any, are
+    kept or dropped each for itself. All columns stay as they are.
     """
-    groups = near_duplicates(docs.select("doc_id", "text"), words, max_bits)
-    first = groups.filter(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id").distinct()
-    return docs.join(first, docs["doc_id"].eqNullSafe(first["doc_id"]), "left_semi").dropDuplicates(["doc_id"])
+    digest = F.xxhash64("text")
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", digest.alias("digest"))
+    groups = near_duplicates(docs.select(key.alias("doc_id"), "text"), words, max_bits)
+    first = groups.select(F.col("component_id.doc_id").alias("_id"), F.col("component_id.digest").alias("_first")).distinct()
+    return (
+        docs.withColumn("_digest", digest)
+        .join(first, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_digest") == F.col("_first")), "left_semi")
+        .dropDuplicates(["doc_id", "_digest"])
+        .drop("_digest")
+    )

@@ -125,6 +125,15 @@ def test_near_duplicates_equal_all_pairs(docs, rows):
     assert sorted(r[0] for r in kept.select("doc_id").collect()) == sorted(set(least.values()))
 
 
+def test_one_row_is_kept_of_each_group_whatever_the_ids(spark):
+    rng = random.Random(6)
+    texts = [words(rng, 80) for _ in range(8)]
+    rows = [(None, t) for t in texts[:5]] + [(None, texts[0]), (3, texts[5]), (3, texts[6]), (2, texts[6]), (9, texts[1]), (3, texts[7])]
+    kept = without_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)).collect()
+    want = [(None, texts[0]), (9, texts[1]), *((None, t) for t in texts[2:5]), (3, texts[5]), (2, texts[6]), (3, texts[7])]
+    assert sorted(map(str, map(tuple, kept))) == sorted(map(str, want))
+
+
 def test_chain_of_fingerprints_is_one_group(spark):
     from starmine.operators.components import connected_components
     from starmine.session import Materialiser
