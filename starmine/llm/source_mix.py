@@ -126,11 +126,13 @@ def mix_sources(
         .select("doc_id", "size", "source_size", "target", "source_no", "block_words", place.alias("place"))
         .withColumn("chunk", F.floor((F.col("place") / F.lit(2.0**64) + 0.5) * chunks))
     )
-    placed = running_total(shuffled, "source_no", "chunk", ["place", "doc_id", "size"], F.col("size"), "start")
+    # Rows without words fill no block; nothing tells repeated ones apart, so they go past the sums.
+    empty = shuffled.filter("size = 0").select("doc_id", "size", "source_size", "target", F.lit(0).cast("long").alias("taken"))
+    placed = running_total(shuffled.filter("size > 0"), "source_no", "chunk", ["place", "doc_id", "size"], F.col("size"), "start")
     length = F.col("block_words")
     last_word = F.col("start") + F.col("size") - 1
-    blocks = F.when(F.col("size") > 0, F.sequence(F.floor(F.col("start") / length), F.floor(last_word / length)))
-    cut = placed.withColumn("block", F.explode_outer(blocks)).withColumn("row", F.struct("place", "start"))
+    blocks = F.sequence(F.floor(F.col("start") / length), F.floor(last_word / length))
+    cut = placed.withColumn("block", F.explode(blocks)).withColumn("row", F.struct("place", "start"))
     inside = F.least(F.col("start") + F.col("size"), (F.col("block") + 1) * length) - F.greatest(
         F.col("start"), F.col("block") * length
     )
@@ -139,6 +141,7 @@ def mix_sources(
         .groupBy("row", "source_no", "doc_id", "size", "source_size", "target")
         .agg(F.coalesce(F.sum(inside * F.col("times")), F.lit(0)).cast("long").alias("taken"))
         .select("doc_id", "size", "source_size", "target", "taken")
+        .unionByName(empty)
     )
 
 

@@ -188,6 +188,12 @@ def test_mix_comes_near_targets_and_repeats(docs, rows):
     assert mix_sources(docs.limit(0)).count() == 0
 
 
+def test_mix_returns_repeated_rows_without_words(spark):
+    rows = [(1, "s", "")] * 3 + [(None, "s", None)] * 2 + [(None, "s", " "), (2, "s", "some words"), (2, "s", "some words")]
+    got = mix_sources(spark.createDataFrame(rows, "doc_id long, source string, text string")).collect()
+    assert sorted((str(r.doc_id), r["size"]) for r in got) == [("1", 0)] * 3 + [("2", 2)] * 2 + [("None", 0)] * 3
+
+
 def test_token_files_round_trip(spark, docs, rows, tmp_path):
     from tokenizers import Tokenizer
 
