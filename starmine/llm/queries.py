@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmine.llm import quality, toxicity
+from starmine.llm.collocations import collocations
 from starmine.llm.decontamination import benchmark_passages
+from starmine.llm.fill_in_middle import fill_in_middle, restored
 from starmine.llm.language_model import score_documents
 from starmine.llm.records import token_files
 from starmine.llm.repeated_text import cut_repeats
@@ -17,6 +19,7 @@ from starmine.llm.source_mix import mix_sources
 from starmine.llm.texts import id_remainder
 from starmine.llm.url_filters import judge_urls, rule_table
 from starmine.llm.vector_search import top_inner_products
+from starmine.llm.warc import archive_pages
 from starmine.sources.tables import read_table
 
 URL_RULES = [
@@ -93,3 +96,27 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = id_remainder(F.col("doc_id"), 10) == 0
     scores = score_documents(read_table(spark, data_dir, "documents"), ~held_out)
     return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
+
+
+def middle_last_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document rearranged for filling in its middle, with checksums of the result and of the text rebuilt from it."""
+    moved = fill_in_middle(read_table(spark, data_dir, "documents"))
+
+    def sha256(text):
+        return F.sha2(text.cast("binary"), 256)
+
+    return moved.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars",
+        sha256(F.col("output")).alias("output_sha256"),
+        sha256(restored(F.col("output"), F.col("form"))).alias("restored_sha256"),
+    )
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the WARC records of all pages say once they are written and read back."""
+    return archive_pages(read_table(spark, data_dir, "pages")).drop("url", "payload")
+
+
+def frequent_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The strongest phrases of two to four words in each language."""
+    return collocations(read_table(spark, data_dir, "documents"))
