@@ -37,7 +37,7 @@ class Items:
 
     least: float
     words: dict[bytes, int]  # numbers from 1
-    ids: list[int]
+    ids: list[int | None]
     texts: list[np.ndarray]
     reach: np.ndarray  # words that an alignment with the wanted share can span
     need: np.ndarray  # how many of an item's rarer words must match
@@ -108,15 +108,16 @@ def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 
 def item_block(rows: list[tuple[int, bytes]], least: float) -> Items:
     words: dict[bytes, int] = {}
-    texts = {}
+    ids, texts = [], []
     for item, raw in rows:
         numbers = np.array([words.setdefault(w, len(words) + 1) for w in raw.translate(PLAIN).split()], dtype=np.int64)
         if len(numbers) >= LEAST_WORDS:
-            texts[item] = numbers
+            ids.append(item)
+            texts.append(numbers)
     none = np.zeros(0, dtype=np.int64)
-    spread = np.bincount(np.concatenate([none, *map(np.unique, texts.values())]), minlength=len(words) + 1)
+    spread = np.bincount(np.concatenate([none, *map(np.unique, texts)]), minlength=len(words) + 1)
     rare, seeds, need = [], [], []
-    for text in texts.values():
+    for text in texts:
         matches = max(1, int(np.ceil(least * len(text) - 1e-9)))
         need.append(max(1, int(matches * COUNTED)))
         rarest_first = text[np.argsort(spread[text], kind="stable")]
@@ -127,10 +128,10 @@ def item_block(rows: list[tuple[int, bytes]], least: float) -> Items:
     return Items(
         least=least,
         words=words,
-        ids=list(texts),
-        texts=list(texts.values()),
+        ids=ids,
+        texts=texts,
         # At most all words match, and the others in between cost no more than the score can spare.
-        reach=np.array([int((3 - 2 * least) * len(t)) + 1 for t in texts.values()], dtype=np.int64),
+        reach=np.array([int((3 - 2 * least) * len(t)) + 1 for t in texts], dtype=np.int64),
         need=np.array(need, dtype=np.int64),
         rare=np.concatenate([none, *(word for word, _ in rare)]),
         times=np.concatenate([none, *(times for _, times in rare)]),
@@ -178,7 +179,16 @@ def benchmark_blocks(benchmark: DataFrame, least: float) -> Iterator[Items]:
         part = benchmark.filter(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == block).select(
             "item_id", F.encode(F.coalesce("text", F.lit("")), "UTF-8").alias("raw")
         )
-        yield item_block(sorted((r["item_id"], bytes(r["raw"])) for r in part.na.drop().collect()), least)
+        rows = {(r["item_id"], bytes(r["raw"])) for r in part.collect()}
+        yield item_block(sorted(rows, key=lambda r: (r[0] is None, r[0] or 0, r[1])), least)
+
+
+def best_passages(items: Items, raw: bytes) -> list[tuple[int | None, float, int]]:
+    """The best passage of each item id that a text holds."""
+    best: dict[int | None, tuple[float, int]] = {}
+    for item, share, end in passages(items, raw):
+        best[item] = max(best.get(item, (0.0, 0)), (share, -end))
+    return [(item, share, -end) for item, (share, end) in best.items()]
 
 
 def benchmark_passages(docs: DataFrame, benchmark: DataFrame, least: float = 0.5) -> DataFrame:
@@ -186,8 +196,9 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, least: float = 0.5
 
     One row for each document and item whose best alignment has at least ``least`` of the
     score of an exact copy; documents without any have no row. ``end_word`` is the number of
-    words up to the passage's end. A null text holds nothing; an item without an id, or of
-    fewer than three words, is not looked for; of a repeated item id the last text counts.
+    words up to the passage's end. A null text holds nothing. Of a repeated item id each text
+    is looked for and the best passage counts; items without an id count as one with a null
+    id. An item of fewer than three words is not looked for: any text may hold it.
     """
     spark, out = docs.sparkSession, None
     id_type = docs.schema["doc_id"].dataType.simpleString()
@@ -200,7 +211,7 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, least: float = 0.5
                 rows = [
                     (at, *hit)
                     for at, raw in enumerate(byte_values(batch.column(1)))
-                    for hit in passages(shared.value, raw)
+                    for hit in best_passages(shared.value, raw)
                 ]
                 at, item, score, end = zip(*rows, strict=True) if rows else ((), (), (), ())
                 columns = [pa.array(item, pa.int64()), pa.array(score, pa.float64()), pa.array(end, pa.int64())]

@@ -15,6 +15,7 @@ files belong together; files that a failed attempt left behind are not in it.
 from __future__ import annotations
 
 import io
+import json
 import os
 import struct
 import uuid
@@ -25,11 +26,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
-from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from starmine.llm.files import full_uri, open_store
 from starmine.llm.texts import byte_values
 from starmine.session import Materialiser, new_run_dir
 
@@ -37,10 +38,6 @@ _MASK = 0xA282EAD8
 NO_ID = -(2**63)
 
 
-def as_uri(path: str) -> str:
-    return path if ":" in path.split("/")[0] else "file://" + os.path.abspath(path)
-
-
 def masked_checksum(data: bytes) -> int:
     crc = zlib.crc32(data)
     return (((crc >> 15) | (crc << 17)) + _MASK) & 0xFFFFFFFF
@@ -69,17 +66,20 @@ class WordIds(dict):
 
     For tokenizers that split at white space and drop it, so that a text's ids are those of
     its words in turn. Pieces of plain Latin words go straight to the tokenizer's model, all
-    others through the whole tokenizer.
+    others through the whole tokenizer. With any other tokenizer texts are encoded whole.
+
+    At most ``MOST`` words are kept, about 20 MB, and none of more than ``LONGEST`` characters.
     """
 
-    MOST = 1_000_000
+    MOST, LONGEST = 100_000, 64
     _PLAIN = regex.compile(r"[!-~À-ÖØ-öø-ÿ]+")
-    _PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
+    _PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+")
 
     def __init__(self, path: str, dtype: type):
         from tokenizers import Tokenizer
 
         self.tokenizer, self.pieces = Tokenizer.from_file(path), {}
+        self.by_word = self._splits_as_expected(json.loads(self.tokenizer.to_str()))
         self.bytes_of = [dtype(i).tobytes() for i in range(self.tokenizer.get_vocab_size())]
         # Byte-level models write each byte as a printable character: the printable ones as
         # themselves, the others in turn from 256 on.
@@ -87,32 +87,58 @@ class WordIds(dict):
         others = [b for b in range(256) if b not in printable]
         self.letters = {b: chr(b) for b in printable} | {b: chr(256 + k) for k, b in enumerate(others)}
 
+    @classmethod
+    def _splits_as_expected(cls, rules: dict) -> bool:
+        """Whether the tokenizer lower-cases, splits by the pattern above and does nothing else to a text."""
+        spaces = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
+        split = {"type": "Split", "pattern": {"Regex": cls._PIECES.pattern}, "behavior": "Removed", "invert": True}
+        letters = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}
+        return (
+            (rules["normalizer"] or {}).get("normalizers") == [{"type": "NFC"}, spaces, {"type": "Lowercase"}]
+            and (rules["pre_tokenizer"] or {}).get("pretokenizers") == [split, letters]
+            and all(t["content"].startswith("<|") for t in rules["added_tokens"])
+            and not rules["post_processor"] and not rules["truncation"] and not rules["padding"]
+        )
+
     def __missing__(self, word: str) -> bytes:
         if self._PLAIN.fullmatch(word) and "<|" not in word:
             ids = b"".join([self.pieces.get(p) or self._piece(p) for p in self._PIECES.findall(word.lower())])
         else:
-            ids = b"".join([self.bytes_of[i] for i in self.tokenizer.encode(word, add_special_tokens=False).ids])
-        self[word] = ids
+            ids = self._whole(word)
+        if len(word) <= self.LONGEST:
+            self[word] = ids
         return ids
 
+    def _whole(self, text: str) -> bytes:
+        return b"".join([self.bytes_of[i] for i in self.tokenizer.encode(text, add_special_tokens=False).ids])
+
     def _piece(self, piece: str) -> bytes:
         written = piece if piece.isascii() else "".join([self.letters[b] for b in piece.encode()])
         ids = b"".join([self.bytes_of[t.id] for t in self.tokenizer.model.tokenize(written)])
-        self.pieces[piece] = ids
+        if len(piece) <= self.LONGEST:
+            self.pieces[piece] = ids
         return ids
 
+    def forget(self) -> None:
+        self.clear()
+        self.pieces.clear()
+
     def encode(self, text: str) -> bytes:
-        if len(self) > self.MOST:
-            self.clear()
-            self.pieces.clear()
-        return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
+        if not self.by_word:
+            return self._whole(text)
+        found = []
+        for word in text.replace("\n", " ").split(" "):
+            found.append(self[word])
+            if len(self) > self.MOST or len(self.pieces) > self.MOST:
+                self.forget()
+        return b"".join(found)
 
 
 _encoders: dict[str, WordIds] = {}
 
 
 def word_encoder(path: str, dtype: type) -> WordIds:
-    """The encoder of this Python worker, which keeps what it learned for later tasks."""
+    """The encoder of this Python worker, loaded once; tasks let go of its words when they end."""
     return _encoders.get(path) or _encoders.setdefault(path, WordIds(path, dtype))
 
 
@@ -129,12 +155,12 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, end_id: int, root: s
     name of its own, so a repeated or lost attempt never touches another's files.
     """
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    dtype = id_type(tokenizer_path)
+    dtype, root = id_type(tokenizer_path), full_uri(docs.sparkSession, root)
     end = np.array([end_id], dtype=dtype).tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = word_encoder(tokenizer_path, dtype)
-        store, folder = fs.FileSystem.from_uri(as_uri(root))
+        store, folder = open_store(root)
         store.create_dir(folder, recursive=True)
         shard, name = TaskContext.get().partitionId(), uuid.uuid4().hex
         offsets, tokens, at = [], 0, 0
@@ -146,6 +172,7 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, end_id: int, root: s
                     offsets.append(at)
                     at += out.write(frame(struct.pack("<q", doc_id) + data))
                     tokens += len(data) // len(end)
+        encoder.forget()
         with store.open_output_stream(f"{folder}/{name}.index") as out:
             out.write(np.array(offsets, dtype="<u8").tobytes())
         if offsets:
@@ -172,7 +199,7 @@ def read_token_files(shards: DataFrame, dtype: type) -> DataFrame:
                 yield _digests(shard["file"], shard["start"])
 
     def _digests(name: str, start: int) -> pa.RecordBatch:
-        store, path = fs.FileSystem.from_uri(as_uri(name))
+        store, path = open_store(name)
         with store.open_input_file(f"{path}.index") as file:
             offsets = np.frombuffer(file.read(), dtype="<u8").tolist()
         ids, sizes, sums = [], [], []

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmine.operators.components import connected_components
-from starmine.llm.texts import byte_values
+from starmine.llm.texts import byte_values, spare_name
 from starmine.session import Materialiser
 
 SEED = 42
@@ -150,13 +150,13 @@ def without_near_duplicates(docs: DataFrame, words: int = 4, max_bits: int = 4)
     Rows are told apart by id and text, so different texts under one id, or without any, are
     kept or dropped each for itself. All columns stay as they are.
     """
-    digest = F.xxhash64("text")
+    name, digest = spare_name(docs, "digest"), F.xxhash64("text")
     key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", digest.alias("digest"))
     groups = near_duplicates(docs.select(key.alias("doc_id"), "text"), words, max_bits)
-    first = groups.select(F.col("component_id.doc_id").alias("_id"), F.col("component_id.digest").alias("_first")).distinct()
+    first = groups.select(F.col("component_id.doc_id").alias("id"), F.col("component_id.digest").alias("first")).distinct()
+    marked = docs.withColumn(name, digest)
     return (
-        docs.withColumn("_digest", digest)
-        .join(first, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_digest") == F.col("_first")), "left_semi")
-        .dropDuplicates(["doc_id", "_digest"])
-        .drop("_digest")
+        marked.join(first, marked["doc_id"].eqNullSafe(first["id"]) & (marked[name] == first["first"]), "left_semi")
+        .dropDuplicates(["doc_id", name])
+        .drop(name)
     )

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmine.llm.running import running_total
-from starmine.llm.texts import WORD_PATTERN
+from starmine.llm.texts import WORD_PATTERN, spare_name
 from starmine.session import Materialiser
 
 GOLDEN = 0.6180339887498949
@@ -102,7 +102,8 @@ def mix_sources(
     """
     spark = docs.sparkSession
     save = Materialiser(spark, "source_mix")
-    sized = save(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")))
+    place = F.xxhash64("doc_id", "text").alias("place")
+    sized = save(docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), place))
     sizes = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
     length = F.greatest(F.lit(1), F.least(F.lit(block_words), F.floor(F.col("source_size") / 100)))
     sources = save(
@@ -113,7 +114,6 @@ def mix_sources(
     times = schedule(sources, max_repeats)
 
     chunks = max(1, sized.count() // CHUNK_ROWS)
-    place = F.xxhash64("doc_id", "size")
     shuffled = (
         sized.withColumn("_source", F.coalesce(F.concat(F.lit("s"), "source"), F.lit("")))
         .join(
@@ -123,7 +123,7 @@ def mix_sources(
             ),
             "_source",
         )
-        .select("doc_id", "size", "source_size", "target", "source_no", "block_words", place.alias("place"))
+        .select("doc_id", "size", "source_size", "target", "source_no", "block_words", "place")
         .withColumn("chunk", F.floor((F.col("place") / F.lit(2.0**64) + 0.5) * chunks))
     )
     # Rows without words fill no block; nothing tells repeated ones apart, so they go past the sums.
@@ -149,17 +149,23 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     """The rows of ``docs`` as often as the mix takes them, whole: zero to ``max_repeats`` times.
 
     A document is repeated as often as the mix takes its words on average, rounded; documents
-    without words are not taken. All columns stay as they are.
+    without words are not taken. Rows count as one document if all their columns are equal,
+    which then comes as often as the mix takes it in all of them. All columns stay as they are.
     """
+    # The id and a hash of the whole row: ids may repeat or be null.
+    row, taken = spare_name(docs, "row"), spare_name(docs, "copies")
+    keyed = docs.withColumn(row, F.struct("doc_id", F.xxhash64(*docs.columns).alias("hash")))
     copies = (
-        mix_sources(docs, **options)
+        mix_sources(keyed.select(F.col(row).alias("doc_id"), "source", "text"), **options)
         .filter("size > 0")
-        .groupBy(F.col("doc_id").alias("_doc_id"))
-        .agg(F.max(F.round(F.col("taken") / F.col("size"))).cast("int").alias("_copies"))
-        .filter("_copies > 0")
+        .groupBy(F.col("doc_id").alias(row))
+        .agg(F.round(F.sum("taken") / F.first("size")).cast("int").alias(taken))
+        .filter(F.col(taken) > 0)
+        .select(F.col(f"{row}.hash").alias("hash"), F.col(f"{row}.doc_id").alias("id"), taken)
     )
+    once = keyed.withColumn(row, F.col(f"{row}.hash")).dropDuplicates(["doc_id", row])
     return (
-        docs.filter(word_count(F.col("text")) > 0).join(copies, F.col("doc_id").eqNullSafe(F.col("_doc_id")))
-        .withColumn("_copies", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
-        .select(*docs.columns)
+        once.join(copies, (once[row] == copies["hash"]) & once["doc_id"].eqNullSafe(copies["id"]))
+        .withColumn(taken, F.explode(F.sequence(F.lit(1), F.col(taken))))
+        .select(*[once[c] for c in docs.columns])
     )

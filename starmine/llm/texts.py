@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A word is a maximal run of anything but ASCII white space, as bytes.split() sees it.
@@ -26,3 +26,11 @@ def byte_values(column: pa.Array) -> Iterator[bytes]:
 def id_remainder(doc_id: Column, modulus: int) -> Column:
     """crc32 of the id written as text, modulo ``modulus``: a fixed split into folds (null: 0)."""
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % modulus, F.lit(0))
+
+
+def spare_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores before it until ``df`` has no such column."""
+    taken = {column.lower() for column in df.columns}
+    while name in taken:
+        name = "_" + name
+    return name

@@ -22,8 +22,12 @@ from starmine.llm.texts import PLAIN, byte_values
 # Labelled documents that the machine is fitted on, at most.
 SAMPLE_ROWS = 20_000
 HASH_BITS = 20
-# Terms that say nothing of the label are left out: chi-square below 0.1 % chance.
+# Terms that say nothing of the label, alone or in pairs, are left out: chi-square below 0.1 %
+# chance for a term, and below that of about one in a million pairs for what a pair adds.
 LEAST_CHI_SQUARE = 10.83
+LEAST_PAIR_CHI_SQUARE = 35.0
+# The most frequent terms, whose pairs are tested.
+PAIRED_TERMS = 2048
 
 
 def text_terms(raw: bytes) -> np.ndarray:
@@ -58,13 +62,44 @@ def _probability(x: np.ndarray) -> np.ndarray:
 
 
 def telling_terms(row: np.ndarray, term: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    """The hashes whose presence and the label depend on each other by a chi-square test."""
-    n, toxic = len(labels), labels.sum()
+    """The hashes whose presence, alone or with another's, and the label depend on each other."""
     seen = np.bincount(term, minlength=2**HASH_BITS).astype(float)
-    both = np.bincount(term, labels[row], 2**HASH_BITS)
-    spread = seen * (n - seen) * toxic * (n - toxic)
-    chi = np.where(spread > 0, n * (n * both - seen * toxic) ** 2 / np.maximum(spread, 1), 0)
-    return np.flatnonzero((chi >= LEAST_CHI_SQUARE) & (seen >= 3))
+    chi = _chi_square(seen, np.bincount(term, labels[row], 2**HASH_BITS), labels)
+    alone = np.flatnonzero((chi >= LEAST_CHI_SQUARE) & (seen >= 3))
+    return np.union1d(alone, _telling_in_pairs(row, term, labels, seen, chi))
+
+
+def _chi_square(seen: np.ndarray, toxic: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """Dependence of the label on marks that ``seen`` texts have, ``toxic`` of them with label 1."""
+    n, ones = len(labels), labels.sum()
+    spread = seen * (n - seen) * ones * (n - ones)
+    return np.where(spread > 0, n * (n * toxic - seen * ones) ** 2 / np.maximum(spread, 1), 0)
+
+
+def _telling_in_pairs(row: np.ndarray, term: np.ndarray, labels: np.ndarray, seen: np.ndarray, chi: np.ndarray) -> np.ndarray:
+    """Frequent terms that tell more in some pair than its two terms do apart."""
+    frequent = np.argsort(-seen, kind="stable")[:PAIRED_TERMS]
+    frequent = frequent[seen[frequent] >= 10]
+    place = np.full(2**HASH_BITS, -1)
+    place[frequent] = np.arange(len(frequent))
+    row, column = row[place[term] >= 0], place[term[place[term] >= 0]]
+    both, toxic = (np.zeros((len(frequent), len(frequent)), dtype=np.float32) for _ in range(2))
+    for at in range(0, len(labels), 4096):
+        first, last = np.searchsorted(row, (at, at + 4096))
+        holds = np.zeros((min(4096, len(labels) - at), len(frequent)), dtype=np.float32)
+        holds[row[first:last] - at, column[first:last]] = 1
+        both += holds.T @ holds
+        ones = holds[labels[at : at + 4096] == 1]
+        toxic += ones.T @ ones
+    telling = np.zeros(len(frequent), dtype=bool)
+    own = chi[frequent]
+    for i in range(len(frequent)):
+        together = _chi_square(both[i].astype(float), toxic[i].astype(float), labels)
+        partners = together >= own + own[i] + LEAST_PAIR_CHI_SQUARE
+        partners[i] = False
+        telling |= partners
+        telling[i] |= partners.any()
+    return frequent[telling]
 
 
 def fit_machine(

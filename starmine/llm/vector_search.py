@@ -126,7 +126,8 @@ def top_inner_products(
     Queries go to the tasks in blocks of about ``QUERY_BLOCK``, one pass over ``base`` for each.
     """
     spark = base.sparkSession
-    asked = queries.groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
+    finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf")))
+    asked = queries.filter(finite).groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
     blocks = max(1, -(-asked.count() // QUERY_BLOCK))
     found = None
     for block in range(blocks):
