@@ -68,10 +68,10 @@ class WordIds(dict):
     its words in turn. Pieces of plain Latin words go straight to the tokenizer's model, all
     others through the whole tokenizer. With any other tokenizer texts are encoded whole.
 
-    At most ``MOST`` words are kept, about 20 MB, and none of more than ``LONGEST`` characters.
+    About ``MOST`` words are kept, some 50 MB, and none of more than ``LONGEST`` characters.
     """
 
-    MOST, LONGEST = 100_000, 64
+    MOST, LONGEST, BLOCK = 250_000, 64, 10_000
     _PLAIN = regex.compile(r"[!-~À-ÖØ-öø-ÿ]+")
     _PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+")
 
@@ -126,9 +126,9 @@ class WordIds(dict):
     def encode(self, text: str) -> bytes:
         if not self.by_word:
             return self._whole(text)
-        found = []
-        for word in text.replace("\n", " ").split(" "):
-            found.append(self[word])
+        words, found = text.replace("\n", " ").split(" "), []
+        for at in range(0, len(words), self.BLOCK):
+            found += map(self.__getitem__, words[at : at + self.BLOCK])
             if len(self) > self.MOST or len(self.pieces) > self.MOST:
                 self.forget()
         return b"".join(found)

@@ -79,10 +79,11 @@ def test_a_query_given_twice_uses_its_valid_vector(spark):
 
 def test_words_are_kept_within_bounds_and_forgotten(monkeypatch):
     monkeypatch.setattr(WordIds, "MOST", 50)
+    monkeypatch.setattr(WordIds, "BLOCK", 10)
     encoder, rng = WordIds(tokenizer_file(), np.uint16), random.Random(7)
     assert encoder.by_word
     text = words(rng, 500) + " " + "long" * 40
     want = np.array(encoder.tokenizer.encode(text, add_special_tokens=False).ids, np.uint16).tobytes()
-    assert encoder.encode(text) == want and len(encoder) <= 51
+    assert encoder.encode(text) == want and len(encoder) <= 60
     encoder.by_word = False
     assert encoder.encode(text) == want
