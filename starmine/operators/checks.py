@@ -37,22 +37,18 @@ def missing_references(
     """Foreign key values that match no dimension row.
 
     ``references`` maps a column of ``df`` to a one-column DataFrame of the dimension's keys.
-    Returns distinct ``(row_key, column, missing_key)``; null foreign keys never fail. All
-    columns are checked with one anti-join on ``(column, key)`` after unpivoting, so the fact
-    is shuffled once however many dimensions there are.
+    Returns distinct ``(row_key, column, missing_key)``; null foreign keys never fail. The rows
+    meet each dimension's keys in turn (see :func:`reference_flags`), so none is multiplied.
     """
-    cols = list(references)
-    long = (
-        df.select(row_key, *[F.col(c).cast("long").alias(c) for c in cols])
-        .unpivot([row_key], cols, "column", "missing_key")
-        .filter(F.col("missing_key").isNotNull())
-    )
-    known = None
-    for col, dim in references.items():
-        keys = dim.select(F.lit(col).alias("column"), F.col(dim.columns[0]).cast("long").alias("missing_key"))
-        known = keys if known is None else known.unionByName(keys)
-    known = known.filter(F.col("missing_key").isNotNull()).distinct()
-    return long.join(known, ["column", "missing_key"], "left_anti").select(row_key, "column", "missing_key").distinct()
+    flagged, _ = reference_flags(df.select(row_key, *references), references)
+    failed = [
+        F.when(
+            F.col(c).isNotNull() & F.col(f"_known_{c}").isNull(),
+            F.struct(F.lit(c).alias("column"), F.col(c).cast("long").alias("missing_key")),
+        )
+        for c in references
+    ]
+    return flagged.select(row_key, F.explode(F.array_compact(F.array(*failed))).alias("failed")).select(row_key, "failed.*").distinct()
 
 
 def split_quarantine(

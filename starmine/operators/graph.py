@@ -1,12 +1,10 @@
 """Directed graphs as vertex and edge tables: degrees, transition weights and PageRank.
 
-PageRank runs as a loop of Spark jobs. Edges carry their transition weight and are
-hash-partitioned by source once; each step joins them to the current ranks, sums the
-inflow per destination (a partial aggregate, so a vertex referred to from everywhere is
-combined map-side) and mixes in the dangling mass and the teleport term. The driver holds
-only the loop counter and two scalars per step: the L1 change and the next dangling mass,
-both from one aggregate. Ranks are cached each step and written to the shared folder every
-few steps, which bounds the lineage and lets a lost executor recompute from there.
+PageRank takes several steps in one Spark job. A step is linear: ranks flow along the edges, and
+every vertex gets the same share of what dangling vertices hold. So ranks after m steps are the
+first ranks sent m times along the edges, plus a vector of ones sent 0 to m - 1 times, each
+times a number. One job sends both; the numbers then follow from a handful of sums, which is all
+the driver sees. Ranks are saved after each job, so a stopped run can go on from there.
 """
 
 from __future__ import annotations
@@ -16,7 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmine.session import new_run_dir, shared_dir
+from starmine.session import Materialiser, new_run_dir, shared_dir
 
 
 def graph_edges(vertices: DataFrame, pairs: DataFrame, vertex: str = "node") -> tuple[DataFrame, DataFrame]:
@@ -47,13 +45,25 @@ def transition_weights(edges: DataFrame) -> DataFrame:
     return edges.join(deg, "src").select("src", "dst", (F.lit(1.0) / F.col("_deg")).alias("weight"))
 
 
+def _sent(weighted: DataFrame, base: DataFrame, value: str, times: int, damping: float, name: str) -> DataFrame:
+    """``base`` with ``name``1, ``name``2, ...: its column ``value`` sent along the edges once, twice, ..."""
+    flow, out = base.select("node", F.col(value).alias("v")), base
+    for k in range(1, times + 1):
+        sources = flow.select(F.col("node").alias("src"), "v")
+        arrived = weighted.join(sources, "src").groupBy(F.col("dst").alias("node"))
+        # Vertices that nothing reaches have no row here, and nothing to send on.
+        flow = arrived.agg((damping * F.sum(F.col("v") * F.col("weight"))).alias("v"))
+        out = out.join(flow.select("node", F.col("v").alias(f"{name}{k}")), "node", "left")
+    return out.na.fill(0.0, [f"{name}{k}" for k in range(1, times + 1)])
+
+
 def pagerank(
     vertices: DataFrame,
     edges: DataFrame,
     damping: float = 0.85,
     max_iter: int = 100,
     tol: float = 1e-6,
-    checkpoint_every: int = 5,
+    checkpoint_every: int = 8,
     vertex: str = "node",
     state_dir: str | None = None,
 ) -> DataFrame:
@@ -62,11 +72,12 @@ def pagerank(
     D is the rank held by dangling vertices. Stops when the L1 change of a step falls below
     ``tol`` and returns the ranks before that step, or after ``max_iter`` steps.
 
-    Every ``checkpoint_every`` steps the ranks are saved. With a ``state_dir``, a run that was
-    stopped goes on from the newest ranks saved there for the same graph and damping.
+    Each job takes ``checkpoint_every`` steps and saves the ranks. With a ``state_dir``, a run that
+    was stopped goes on from the newest ranks saved there for the same graph and damping.
     """
     spark = vertices.sparkSession
     shared_dir(spark)
+    keep = Materialiser(spark, "pagerank_steps")
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     degrees = out_degrees(vertices, edges, vertex).repartition(parts, "node").checkpoint()
     n = degrees.count()
@@ -75,36 +86,36 @@ def pagerank(
     weighted = transition_weights(edges).repartition(parts, "src").checkpoint()
     saved = _SavedRanks(spark, state_dir or new_run_dir(spark, "pagerank"), _fingerprint(degrees, weighted, damping))
     done, ranks = saved.newest(max_iter)
+    most = min(checkpoint_every, max_iter)
+    ones = keep(_sent(weighted, degrees.select("node", "dangling", F.lit(1.0).alias("one0")), "one0", most, damping, "one"))
     if ranks is None:
-        ranks = degrees.select("node", "dangling", F.lit(1.0 / n).alias("r")).checkpoint()
-    dangling_rank = F.sum(F.when(F.col("dangling"), F.col("r")).otherwise(0.0))
-    dangling_mass = ranks.agg(dangling_rank).first()[0]
-    previous = None
-    for step in range(done + 1, max_iter + 1):
-        inflow = (
-            weighted.join(ranks.select(F.col("node").alias("src"), "r"), "src")
-            .groupBy("dst")
-            .agg(F.sum(F.col("r") * F.col("weight")).alias("_in"))
-        )
-        new = ranks.join(inflow, ranks["node"] == inflow["dst"], "left").select(
-            "node",
-            "dangling",
-            F.col("r").alias("_old"),
-            (damping * (F.coalesce("_in", F.lit(0.0)) + dangling_mass / n) + (1.0 - damping) / n).alias("r"),
-        )
-        saving = step % checkpoint_every == 0
-        new, folder = saved.write(new) if saving else (new.persist(), None)
-        l1, mass = new.agg(F.sum(F.abs(F.col("r") - F.col("_old"))), dangling_rank).first()
-        if l1 < tol:
-            new.unpersist()
-            break
-        if saving:
-            saved.record(step, folder)
-        if previous is not None:
-            previous.unpersist()
-        previous = new
-        ranks = new.select("node", "dangling", "r")
-        dangling_mass = mass
+        ranks = degrees.select("node", F.lit(1.0 / n).alias("r"))
+    while done < max_iter:
+        steps = min(checkpoint_every, max_iter - done)
+        if done == 0:
+            sent = ones.select("*", *[(F.col(f"one{k}") / n).alias(f"r{k}") for k in range(steps + 1)])
+        else:
+            sent = keep(_sent(weighted, ones.join(ranks.select("node", F.col("r").alias("r0")), "node"), "r0", steps, damping, "r"))
+        held = sent.filter("dangling").agg(*[F.sum(f"{name}{k}") for name in ("one", "r") for k in range(steps)]).first()
+        held_ones, held_ranks = [x or 0.0 for x in held[:steps]], [x or 0.0 for x in held[steps:]]
+        # shares[m] is what every vertex gets in step m + 1, apart from the flow along edges.
+        shares: list[float] = []
+        for m in range(steps):
+            dangling = held_ranks[m] + sum(share * held_ones[m - 1 - k] for k, share in enumerate(shares))
+            shares.append((damping * dangling + 1.0 - damping) / n)
+
+        def after(m: int) -> F.Column:
+            return sum((F.col(f"one{m - 1 - k}") * shares[k] for k in range(m)), F.col(f"r{m}"))
+
+        changes = sent.agg(*[F.sum(F.abs(after(m + 1) - after(m))) for m in range(steps)]).first()
+        final = next((m for m, change in enumerate(changes) if change < tol), None)
+        if final is not None:
+            return sent.select("node", after(final).alias("score"))
+        done += steps
+        ranks = sent.select("node", after(steps).alias("r"))
+        if steps == checkpoint_every:
+            ranks, folder = saved.write(ranks)
+            saved.record(done, folder)
     return ranks.select("node", F.col("r").alias("score"))
 
 

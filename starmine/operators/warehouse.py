@@ -9,8 +9,9 @@ Two kinds of table are written:
   to a folder of its own, then records the folder in the table's ``_versions`` log. Readers
   see the newest recorded version, to which the catalog's table points, so what a stopped write leaves behind is never visible and
   never in the way of the next one, and no version is overwritten while it is being read;
-* state tables (what streams merge into): kept in ``PARTS`` parts by a hash of the key. A merge
-  writes only the parts that hold a key of the batch, and records all of them at once.
+* state tables (what streams merge into): Parquet partitioned by a hash of the key. A merge lets
+  Spark replace only the partitions that hold a key of the batch. It is written aside first, so
+  a merge that was stopped half way can be done again.
 
 Quarantined rows go to ``<table>__quarantine`` with a ``reason`` column.
 """
@@ -20,21 +21,16 @@ from __future__ import annotations
 import re
 import uuid
 from collections.abc import Sequence
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-PARTS = 32
-_PLACE = T.StructType().add("state_folder", "string").add("state_part", "integer")
-_LOG = "version long, folder string, parts array<int>"
-_NAME = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
-
+from starmine.session import Materialiser
 
-def _part(keys: Sequence[str]) -> Column:
-    return F.pmod(F.xxhash64(*keys), F.lit(PARTS)).cast("int").alias("state_part")
+_PLACE = T.StructType().add("state_row", "boolean").add("state_part", "integer")
+_LOG = "version long, folder string"
+_NAME = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
 
 
 def _check_name(name: str) -> str:
@@ -44,9 +40,14 @@ def _check_name(name: str) -> str:
 
 
 class Warehouse:
-    """Tables of one warehouse, registered as ``<database>.<table>``."""
+    """Tables of one warehouse, registered as ``<database>.<table>``.
+
+    ``state_parts`` is the number of partitions of state tables, fixed for the life of a
+    warehouse: choose it so that a partition of the largest one stays below some 100 MB.
+    """
 
-    def __init__(self, spark: SparkSession, root: str, database: str):
+    def __init__(self, spark: SparkSession, root: str, database: str, state_parts: int = 32):
+        self.state_parts = state_parts
         self.spark = spark
         self.root = root.rstrip("/")
         self.database = _check_name(database)
@@ -106,8 +107,8 @@ class Warehouse:
                 return None
             raise
 
-    def _record(self, table: str, version: int, folder: str, parts: Sequence[int] | None = None) -> None:
-        row = self.spark.createDataFrame([(version, folder, parts)], _LOG)
+    def _record(self, table: str, version: int, folder: str) -> None:
+        row = self.spark.createDataFrame([(version, folder)], _LOG)
         row.coalesce(1).write.mode("append").parquet(self._log_path(table))
 
     def current_version(self, table: str) -> tuple[int, str] | None:
@@ -141,36 +142,28 @@ class Warehouse:
 
     # ---- state tables -------------------------------------------------------------------
 
+    def _part(self, keys: Sequence[str]) -> Column:
+        return F.pmod(F.xxhash64(*keys), F.lit(self.state_parts)).cast("int").alias("state_part")
+
     def touched_parts(self, rows: DataFrame, keys: Sequence[str]) -> list[int]:
-        """The parts of a state table in which the keys of ``rows`` belong."""
-        return sorted(r[0] for r in rows.select(_part(keys)).distinct().collect())
+        """The partitions of a state table in which the keys of ``rows`` belong."""
+        return sorted(r[0] for r in rows.select(self._part(keys)).distinct().collect())
 
     def state(self, table: str, schema: T.StructType, parts: Sequence[int] | None = None) -> DataFrame:
-        """The rows of a state table, or of some of its parts; empty before the first merge."""
-        log, folders = self._log(table), {}
-        if log is not None:
-            each = log.select(F.explode("parts").alias("part"), F.struct("version", "folder").alias("v"))
-            for part, newest in each.groupBy("part").agg(F.max("v")).collect():
-                if parts is None or part in parts:
-                    folders.setdefault(newest["folder"], []).append(part)
-        if not folders:
-            return self.spark.createDataFrame([], schema)
-        root = f"{self.path(table)}/state"
-        rows = (
-            self.spark.read.schema(T.StructType([*schema.fields, *_PLACE.fields]))
-            .option("basePath", root)
-            .parquet(*[f"{root}/state_folder={f}" for f in folders])
-        )
-        newest = [(F.col("state_folder") == f) & F.col("state_part").isin(p) for f, p in folders.items()]
-        return rows.filter(reduce(or_, newest)).select(*schema.names)
+        """The rows of a state table, or of some of its partitions; empty before the first merge."""
+        path, full = f"{self.path(table)}/state", T.StructType([*schema.fields, *_PLACE.fields])
+        self.spark.createDataFrame([], full).write.mode("ignore").partitionBy("state_part").parquet(path)
+        rows = self.spark.read.schema(full).parquet(path).filter("state_row")
+        return (rows if parts is None else rows.filter(F.col("state_part").isin(list(parts)))).select(*schema.names)
 
     def write_state(self, table: str, rows: DataFrame, keys: Sequence[str], parts: Sequence[int]) -> None:
-        """Replace the given parts of a state table by ``rows``; all other parts stay as they are."""
-        number = (self.current_version(table) or (0, ""))[0] + 1
-        folder = f"{number:06d}-{uuid.uuid4().hex[:12]}"
-        placed = rows.withColumn("state_part", _part(keys)).repartition("state_part")
-        placed.write.partitionBy("state_part").parquet(f"{self.path(table)}/state/state_folder={folder}")
-        self._record(table, number, folder, parts)
+        """Replace the given partitions of a state table by ``rows``; all others stay as they are."""
+        # A mark in each partition, so that one without rows is replaced as well.
+        marks = self.spark.createDataFrame([(False, part) for part in parts], _PLACE)
+        placed = rows.withColumns({"state_row": F.lit(True), "state_part": self._part(keys)})
+        aside = Materialiser(self.spark, "state_merge")(placed.unionByName(marks, allowMissingColumns=True))
+        out = aside.repartition("state_part").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        out.partitionBy("state_part").parquet(f"{self.path(table)}/state")
 
     def counts(self, tables: Sequence[str]) -> DataFrame:
         """Row counts of insert-only tables as ``(table_name, n_rows)``."""

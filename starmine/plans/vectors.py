@@ -27,10 +27,9 @@ SEED = 42
 
 
 def vectors(spark: SparkSession, data_dir: str, quarantine_dir: str | None = None) -> DataFrame:
-    """Valid vectors; invalid rows go to ``quarantine_dir`` when given."""
+    """Valid vectors; invalid rows go to ``quarantine_dir`` with a reason, by default in a new run folder."""
     good, bad = valid_vectors(read_table(spark, data_dir, "guest_vectors"), "features", DIM)
-    if quarantine_dir is not None:
-        bad.write.mode("overwrite").parquet(quarantine_dir)
+    bad.write.mode("overwrite").parquet(quarantine_dir or f"{new_run_dir(spark, 'vectors')}/quarantine")
     return good
 
 
@@ -40,6 +39,10 @@ def split_vectors(spark: SparkSession, data_dir: str, quarantine_dir: str | None
     return good.join(split, "cust_id").checkpoint()
 
 
+def _quarantine(out_dir: str | None) -> str | None:
+    return out_dir and f"{out_dir}/quarantine"
+
+
 def vector_holdout_split(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     out_dir = out_dir or new_run_dir(spark, "vectors")
     return split_vectors(spark, data_dir, f"{out_dir}/quarantine").select("cust_id", "split")
@@ -57,8 +60,8 @@ def tree_predictions(split: DataFrame) -> DataFrame:
     return split.select("cust_id", F.col("label").cast("int").alias("label")).join(predicted, "cust_id")
 
 
-def vector_gaussian_nb(spark: SparkSession, data_dir: str) -> DataFrame:
-    return gaussian_predictions(split_vectors(spark, data_dir))
+def vector_gaussian_nb(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    return gaussian_predictions(split_vectors(spark, data_dir, _quarantine(out_dir)))
 
 
 def vector_class_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,8 +114,8 @@ def guest_kmeans_fit(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return spark.read.parquet(f"{out_dir}/centroids")
 
 
-def guest_kmeans_assign(spark: SparkSession, data_dir: str) -> DataFrame:
-    points = vectors(spark, data_dir)
+def guest_kmeans_assign(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    points = vectors(spark, data_dir, _quarantine(out_dir))
     return assign(points, "features", fitted_centroids(points)).select("cust_id", "cluster", "distance")
 
 
@@ -170,9 +173,9 @@ def guest_segment_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---- Ward hierarchy ---------------------------------------------------------------------
 
 
-def guest_ward_linkage(spark: SparkSession, data_dir: str) -> DataFrame:
+def guest_ward_linkage(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The full Ward merge tree of the valid guest vectors."""
-    return ward_linkage(vectors(spark, data_dir), "cust_id", "features", DIM).checkpoint()
+    return ward_linkage(vectors(spark, data_dir, _quarantine(out_dir)), "cust_id", "features", DIM).checkpoint()
 
 
 def guest_ward_rounds_large(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -183,14 +186,14 @@ def guest_ward_rounds_large(spark: SparkSession, data_dir: str, out_dir: str | N
     return ward_merges_by_lowest(good, "place_id", "position", 2).checkpoint()
 
 
-def guest_ward_cut(spark: SparkSession, data_dir: str, k: int = 2) -> DataFrame:
-    points = vectors(spark, data_dir)
+def guest_ward_cut(spark: SparkSession, data_dir: str, k: int = 2, out_dir: str | None = None) -> DataFrame:
+    points = vectors(spark, data_dir, _quarantine(out_dir))
     linkage = ward_linkage(points, "cust_id", "features", DIM).checkpoint()
     return flat_clusters(linkage, points.select("cust_id"), "cust_id", k)
 
 
-def guest_ward_top_levels(spark: SparkSession, data_dir: str, levels: int = 5) -> DataFrame:
-    linkage = ward_linkage(vectors(spark, data_dir), "cust_id", "features", DIM).checkpoint()
+def guest_ward_top_levels(spark: SparkSession, data_dir: str, levels: int = 5, out_dir: str | None = None) -> DataFrame:
+    linkage = ward_linkage(vectors(spark, data_dir, _quarantine(out_dir)), "cust_id", "features", DIM).checkpoint()
     return top_levels(linkage, levels)
 
 

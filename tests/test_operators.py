@@ -140,15 +140,24 @@ def test_state_merge_writes_only_touched_parts(spark, scratch_dir):
     wh = Warehouse(spark, scratch_dir + "/dw", "state_parts")
     rows = spark.range(1000).withColumn("v", F.lit(1))
     wh.write_state("s", rows, ["id"], wh.touched_parts(rows, ["id"]))
+
+    def files():
+        return {p: set(os.listdir(f"{scratch_dir}/dw/s/state/{p}")) for p in os.listdir(f"{scratch_dir}/dw/s/state") if "=" in p}
+
+    before = files()
     batch = spark.createDataFrame([(5, 2), (5000, 2)], "id long, v int")
     parts = wh.touched_parts(batch, ["id"])
-    held = wh.state("s", rows.schema, parts)
-    assert 0 < held.count() < 200
-    wh.write_state("s", held.join(batch, "id", "left_anti").union(batch), ["id"], parts)
-    folders = sorted(x for x in os.listdir(scratch_dir + "/dw/s/state") if x.startswith("state_folder"))
-    assert len([x for x in os.listdir(f"{scratch_dir}/dw/s/state/{folders[1]}") if "=" in x]) == len(parts) <= 2
     want = {i: 1 for i in range(1000)} | {5: 2, 5000: 2}
-    assert {r["id"]: r["v"] for r in wh.state("s", rows.schema).collect()} == want
+    for _ in range(2):  # the second time as after a stop: nothing changes
+        held = wh.state("s", rows.schema, parts)
+        assert 0 < held.count() < 200
+        wh.write_state("s", held.join(batch, "id", "left_anti").union(batch), ["id"], parts)
+        assert {r["id"]: r["v"] for r in wh.state("s", rows.schema).collect()} == want
+    after = files()
+    assert len(before) == 32 and {p for p in before if before[p] != after[p]} == {f"state_part={p}" for p in parts}
+    # A partition that loses all its rows is replaced, too.
+    wh.write_state("s", batch.limit(0), ["id"], parts)
+    assert not set(wh.touched_parts(wh.state("s", rows.schema), ["id"])) & set(parts)
 
 
 def test_kmeans_matches_lloyd(spark):
