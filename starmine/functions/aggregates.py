@@ -18,8 +18,16 @@ def mean_half_up(col: str, source_scale: int = 2, scale: int = 2, precision: int
     arithmetic, so the result is exact for any group size (``round(avg(x), 2)`` rounds twice,
     first to the average's own scale). Null when the group holds no value.
     """
-    units = F.sum((F.col(col) * (10**source_scale)).cast("long"))
-    n = F.count(col)
+    return half_up_ratio(F.sum(units_of(col, source_scale)), F.count(col), source_scale, scale, precision)
+
+
+def units_of(col: str, scale: int = 2) -> Column:
+    """A decimal column in whole units of its scale."""
+    return (F.col(col) * (10**scale)).cast("long")
+
+
+def half_up_ratio(units: Column, n: Column, source_scale: int = 2, scale: int = 2, precision: int = 6) -> Column:
+    """``units / n`` as in :func:`mean_half_up`, for sums and counts made elsewhere, such as over a window."""
     shift = 10 ** (source_scale - scale) if source_scale >= scale else None
     if shift is None:
         raise ValueError("scale above the column's own scale")

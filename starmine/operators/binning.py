@@ -58,3 +58,26 @@ def smooth(binned: DataFrame, value: str, size: int, group: str | None = None) -
     ).withColumn(
         "by_boundary", F.when(F.col(value) - F.col("_lo") < F.col("_hi") - F.col(value), F.col("_lo")).otherwise(F.col("_hi"))
     ).drop("_lo", "_hi")
+
+
+def whole_number_bins(series: DataFrame, value: str, id_col: str, size: int) -> DataFrame:
+    """One row per bin of a series of whole numbers: ``bin, numbers, by_mean, by_median, by_boundary``.
+
+    All results are whole: the exact mean is cut towards zero, and so is the mean of the two
+    middle numbers where ``size`` is even. A number as near to its bin's smallest as to its
+    largest becomes the largest.
+    """
+    bins = equal_frequency_bins(series, value, id_col, size).groupBy("bin").agg(F.array_sort(F.collect_list(value)).alias("numbers"))
+
+    def cut_mean(numbers: F.Column, n: int) -> F.Column:
+        wide = "decimal(38,0)"  # sums and distances may pass 64 bits
+        total = F.aggregate(numbers, F.lit(0).cast(wide), lambda a, x: (a + x).cast(wide))
+        return F.call_function("div", total, F.lit(n))
+
+    middle = F.slice("numbers", (size + 1) // 2, 2 - size % 2)
+    low, high = (F.element_at("numbers", i).cast("decimal(20,0)") for i in (1, -1))
+    nearer = F.transform("numbers", lambda x: F.when(x - low < high - x, F.element_at("numbers", 1)).otherwise(F.element_at("numbers", -1)))
+    return bins.select(
+        "bin", "numbers", cut_mean(F.col("numbers"), size).alias("by_mean"),
+        cut_mean(middle, 2 - size % 2).alias("by_median"), nearer.alias("by_boundary"),
+    )

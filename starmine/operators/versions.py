@@ -91,8 +91,8 @@ def row_digest(*columns: str) -> F.Column:
     return F.xxhash64(*columns, *[F.isnull(c) for c in columns])
 
 
-def first_rows(df: DataFrame, key: str, order: str, columns: Sequence[str]) -> DataFrame:
-    """``key``, ``columns`` and ``_ambiguous`` of each key's row with the earliest ``order``.
+def first_rows(df: DataFrame, key: str, order: str, columns: Sequence[str], *, latest: bool = False) -> DataFrame:
+    """``key``, ``columns`` and ``_ambiguous`` of each key's row with the earliest (or latest) ``order``.
 
     The same pick as ``pick_version``, for reports that need few columns: whole rows are
     compared by a 64-bit digest, so wide columns are read but neither shuffled nor sorted. Of
@@ -107,7 +107,6 @@ def first_rows(df: DataFrame, key: str, order: str, columns: Sequence[str]) -> D
             *[F.first(c).alias(c) for c in columns],
         )
     )
-    earliest = versions.groupBy(key).agg(
-        F.min(order).alias(order), *[F.min_by(c, order).alias(c) for c in [*columns, AMBIGUOUS]]
-    )
-    return earliest.select(key, order, *columns, AMBIGUOUS)
+    end, at_end = (F.max, F.max_by) if latest else (F.min, F.min_by)
+    picked = versions.groupBy(key).agg(end(order).alias(order), *[at_end(c, order).alias(c) for c in [*columns, AMBIGUOUS]])
+    return picked.select(key, order, *columns, AMBIGUOUS)

@@ -14,10 +14,10 @@ from __future__ import annotations
 import hashlib
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starmine.functions.aggregates import mean_half_up
+from starmine.functions.aggregates import half_up_ratio, mean_half_up, units_of
 from starmine.functions.columns import date_key
 from starmine.functions.schema import schema
 from starmine.operators.checks import missing_references, split_quarantine
@@ -188,6 +188,24 @@ def student_term_gpa_wide(fact: DataFrame, src: CollegeSources, years: range = r
     return joined.groupBy("full_name").agg(*cols)
 
 
+def student_transcript(fact: DataFrame, src: CollegeSources) -> DataFrame:
+    """Every enrolment with the credits earned and the average grade up to and including its term.
+
+    Only graded enrolments count; a course taken again earns its credits once. Students are
+    dealt out once, and both windows use that: a student's rows are bounded by courses and terms.
+    """
+    rows = fact.join(src.course_list.select("course_id", "course_name", "credits"), "course_id").repartition("student_id")
+    graded = F.when(F.col("grade").isNotNull(), F.col("time_id"))
+    first = F.min(graded).over(Window.partitionBy("student_id", "course_id"))
+    so_far = Window.partitionBy("student_id").orderBy("time_id").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    earned = F.when(graded == F.col("_first"), F.col("credits")).otherwise(0).cast("long")
+    return rows.withColumn("_first", first).select(
+        "student_id", "time_id", "course_id", "course_name", "credits", "grade",
+        F.sum(earned).over(so_far).alias("credits_to_date"),
+        half_up_ratio(F.sum(units_of("grade")).over(so_far), F.count("grade").over(so_far)).alias("average_to_date"),
+    )
+
+
 # ---- jobs -------------------------------------------------------------------------------
 
 
@@ -222,6 +240,7 @@ grade_slice_semester_job = _report(grade_slice_semester)
 grade_dice_detail_job = _report(grade_dice_detail)
 student_term_gpa_job = _report(student_term_gpa)
 student_term_gpa_wide_job = _report(student_term_gpa_wide)
+student_transcript_job = _report(student_transcript)
 
 
 # ---- the same results in SQL ------------------------------------------------------------
@@ -306,3 +325,12 @@ SELECT full_name, """
     )
     + "\nFROM j GROUP BY full_name"
 )
+
+STUDENT_TRANSCRIPT_SQL = ENROLMENT_CTE_SQL + f"""
+SELECT f.student_id, f.time_id, f.course_id, c.course_name, c.credits, f.grade,
+       (SELECT CAST(coalesce(sum(d.credits), 0) AS BIGINT) FROM course_list d WHERE d.course_id IN
+         (SELECT e.course_id FROM fact e WHERE e.student_id = f.student_id AND e.time_id <= f.time_id AND e.grade IS NOT NULL)
+       ) AS credits_to_date,
+       (SELECT {_mean_sql('e.grade')} FROM fact e WHERE e.student_id = f.student_id AND e.time_id <= f.time_id) AS average_to_date
+FROM fact f JOIN course_list c ON f.course_id = c.course_id
+"""

@@ -25,7 +25,7 @@ from starmine.functions.schema import schema
 from starmine.operators.checks import reference_flags
 from starmine.operators.joins import with_scalars
 from starmine.operators.olap import labelled_cube, rollup
-from starmine.operators.versions import AMBIGUOUS, first_rows, pick_version
+from starmine.operators.versions import AMBIGUOUS, first_rows, pick_version, row_digest
 from starmine.operators.warehouse import Warehouse
 from starmine.session import Materialiser, new_run_dir
 from starmine.sources.tables import read_table
@@ -223,10 +223,14 @@ def kept_bookings(
     return resolve_bookings(picked, src, keys)
 
 
-def first_bookings(src: HotelSources, *more: str) -> DataFrame:
-    """Loadable first arrivals with the fact's columns and ``more`` staged ones, computed lazily."""
+def first_bookings(src: HotelSources, *more: str, latest: bool = False) -> DataFrame:
+    """Loadable first arrivals with the fact's columns and ``more`` staged ones, computed lazily.
+
+    With ``latest``, each booking's latest version instead.
+    """
     columns = [*FACT_REFERENCES, "checkin_date", "checkout_date", "total_nights", "total_amount", *more]
-    return split_tagged(tag_bookings(first_rows(src.booking_feed, "booking_id", "loaded_at", columns), src))[0]
+    picked = first_rows(src.booking_feed, "booking_id", "loaded_at", columns, latest=latest)
+    return split_tagged(tag_bookings(picked, src))[0]
 
 
 def booking_fact(src: HotelSources) -> DataFrame:
@@ -481,3 +485,62 @@ def revenue_by_country_then(bookings: DataFrame, history: DataFrame) -> DataFram
     return known.unionByName(nobody).groupBy("country").agg(
         F.sum("n").alias("n_bookings"), F.sum("amount").cast("decimal(20,2)").alias("revenue")
     )
+
+
+def load_log(src: HotelSources) -> DataFrame:
+    """What became of all staged booking rows, per day on which they reached staging.
+
+    Of rows equal in all columns one is judged, the others are repeats. A judged row is later
+    if its booking arrived before; else the booking fact holds it, or it was quarantined.
+    """
+    feed = src.booking_feed
+    others = [c for c in feed.columns if c not in ("booking_id", "loaded_at")]
+    keys = [F.first(c).alias(c) for c in FACT_REFERENCES]
+    judged = feed.groupBy("booking_id", "loaded_at", row_digest(*others).alias("_row")).agg(
+        F.count(F.lit(1)).alias("staged"), *keys
+    )
+    arrivals = judged.groupBy("booking_id", "loaded_at").agg(
+        F.sum("staged").alias("staged"), F.count(F.lit(1)).alias("judged"), *keys
+    )
+    firsts = arrivals.groupBy("booking_id").agg(
+        F.min("loaded_at").alias("loaded_at"), *[F.min_by(c, "loaded_at").alias(c) for c in ["judged", *FACT_REFERENCES]]
+    )
+    tagged = tag_bookings(firsts.withColumn(AMBIGUOUS, F.col("judged") > 1), src)
+    day, none = F.to_date("loaded_at").alias("load_date"), F.lit(0).cast("long")
+    rows = arrivals.select(day, "staged", "judged", none.alias("first"), none.alias("loaded")).unionByName(
+        tagged.select(
+            day, none.alias("staged"), none.alias("judged"), F.col("judged").alias("first"),
+            (F.col("reason") == "").cast("long").alias("loaded"),
+        )
+    )
+    return rows.groupBy("load_date").agg(
+        F.sum("staged").alias("n_staged"),
+        F.sum("loaded").alias("n_loaded"),
+        F.sum(F.col("first") - F.col("loaded")).alias("n_quarantined"),
+        F.sum(F.col("judged") - F.col("first")).alias("n_later"),
+        F.sum(F.col("staged") - F.col("judged")).alias("n_repeated"),
+    )
+
+
+def revenue_restatement(first: DataFrame, corrected: DataFrame) -> DataFrame:
+    """Revenue per month of check-in in two versions of the booking fact, and how many bookings differ.
+
+    A booking missing in one version, or without an amount, adds 0 there; one that moved to
+    another month may count as changed in both.
+    """
+    def amounts(fact: DataFrame, **shares: int) -> DataFrame:
+        amount = F.coalesce("total_amount", F.lit(0)).cast("decimal(12,2)")
+        return fact.filter("checkin_date IS NOT NULL").select(
+            "booking_id", F.year("checkin_date").alias("year"), F.month("checkin_date").alias("month"),
+            *[(amount * share).cast("decimal(12,2)").alias(name) for name, share in shares.items()],
+        )
+
+    both = amounts(first, before=1, after=0).unionByName(amounts(corrected, before=0, after=1))
+    bookings = both.groupBy("booking_id", "year", "month").agg(F.sum("before").alias("before"), F.sum("after").alias("after"))
+    months = bookings.groupBy("year", "month").agg(
+        F.sum("before").cast("decimal(20,2)").alias("first_revenue"),
+        F.sum("after").cast("decimal(20,2)").alias("corrected_revenue"),
+        F.count_if(F.col("before") != F.col("after")).alias("n_changed"),
+    )
+    change = (F.col("corrected_revenue") - F.col("first_revenue")).cast("decimal(20,2)").alias("change")
+    return months.select("year", "month", "first_revenue", "corrected_revenue", change, "n_changed")
