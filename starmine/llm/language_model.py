@@ -2,7 +2,7 @@
 
 Two models are counted over the corpus by Spark: word counts, for a plain base score, and
 counts of short byte strings, from which the bit predictors of ``context_mixing`` are built.
-Their tables have a fixed size; the counts they are filled from grow with the corpus.
+Counts and tables grow with the corpus; only what goes to every task has an upper bound.
 """
 
 from __future__ import annotations
@@ -23,6 +23,7 @@ from starmine.session import Materialiser
 # Words whose counts go to every task, at most; all others are joined.
 COMMON_WORDS = 2**20
 CHUNK_BYTES = 2**21
+BLOCK = 2**16  # counters that are packed together
 END_OF_TEXT = 0  # stands for the end among the word hashes
 _MARK = b"\xff" * 7  # never part of UTF-8 text
 
@@ -48,13 +49,13 @@ def read_chunk(texts: list[bytes]) -> Chunk:
     data = np.frombuffer(_MARK + _MARK.join(texts) + _MARK, np.uint8)
     sizes = np.array([len(t) for t in texts])
     starts = np.cumsum(sizes + 7) - sizes
-    # Each byte of a text, and the mark after it, with the four bytes before.
+    # Each byte of a text, and the mark after it, with the bytes before.
     wide = np.ndarray((len(data) - 7,), "<i8", data.tobytes(), strides=(1,))
     keep = np.ones(len(data), dtype=bool)
     keep[(starts[:, None] - np.arange(1, 7)).ravel()] = False
     keep[0] = False
     keep[-6:] = False
-    grams = (wide[np.flatnonzero(keep) - 7] >> 24) & ((1 << 40) - 1)
+    grams = (wide[np.flatnonzero(keep) - 7] >> (56 - cm.LAST)) & ((1 << (cm.LAST + 8)) - 1)
 
     space = _SPACE[data]
     first = np.flatnonzero(space[:-1] & ~space[1:]) + 1
@@ -86,7 +87,7 @@ def _summed(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.
 
 
 def count_corpus(docs: DataFrame) -> DataFrame:
-    """``is_word, key, n``: counts of all words and of all five-byte strings in ``docs`` (text)."""
+    """``is_word, key, n``: counts of all words and of all short byte strings in ``docs`` (text)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: tuple[list, list] = ([], [])
@@ -131,45 +132,64 @@ def _per_part(grams: DataFrame, work, schema: str) -> DataFrame:
 def fit_mixer(grams: DataFrame) -> cm.BitMixer:
     """Build the bit predictors and their mixing from ``key, n``, the counts of byte strings.
 
-    Only sums over cells of the fixed-size tables come to the driver.
+    The tables grow with the number of strings, up to a bound. They come to the driver as packed
+    blocks of counters, two bytes each.
     """
     context = grams.sparkSession.sparkContext
-    cells = int(cm.OFFSETS[-1])
+    bits = cm.table_bits(grams.count())
+    counters = np.zeros(int(cm.offsets(bits)[-1]), dtype=np.uint16)
     # Strings with the same context go to one task, which keeps the number of partial sums low.
-    near = grams.repartition(F.shiftright("key", 8).bitwiseAND(F.lit((1 << 24) - 1)))
-    summed = _per_part(near, _count_steps, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
-    counts = np.zeros(2 * cells)
-    counts[np.asarray(summed.column("cell"))] = np.asarray(summed.column("n"))
-    zeros, ones = counts[::2].astype(np.float32), counts[1::2].astype(np.float32)
-    tables = context.broadcast((zeros, ones))
+    near = grams.repartition(F.shiftright("key", cm.LAST - 24).bitwiseAND(F.lit((1 << 24) - 1)))
+    steps = _per_part(near, lambda keys, times: _count_steps(keys, times, bits), "cell long, n long")
+    dealt = steps.repartition(len(counters) // (8 * BLOCK) + 1, F.floor(F.col("cell") / (2 * BLOCK)))
+    for row in dealt.mapInArrow(_packed_blocks, "block long, counters binary").toLocalIterator():
+        start = row["block"] * BLOCK
+        found = np.frombuffer(row["counters"], np.uint16)[: len(counters) - start]
+        counters[start : start + len(found)] = found
+    tables = context.broadcast(counters)
 
     def weights(keys: np.ndarray, times: np.ndarray):
-        own = cm.fit_weights(keys, times, *tables.value).ravel()
+        own = cm.fit_weights(keys, times, bits, tables.value).ravel()
         return np.arange(len(own)), own * times.sum(), np.full(len(own), float(times.sum()))
 
     parts = _per_part(grams, weights, "place long, total double, mass double")
     means = parts.groupBy("place").agg((F.sum("total") / F.sum("mass")).alias("mean")).toPandas().sort_values("place")
-    start = np.full(256 * len(cm.ORDERS), 1 / len(cm.ORDERS))
+    start = np.full(cm.GATES * len(cm.ORDERS), 1 / len(cm.ORDERS))
     learned = means["mean"].to_numpy() if len(means) else start
-    mixer = cm.BitMixer(cm.prediction(zeros, ones), learned.reshape(256, -1))
-    shared = context.broadcast(mixer)
+    mixer = cm.BitMixer(bits, counters, learned.reshape(cm.GATES, -1))
+    shared = context.broadcast((mixer.bits, mixer.weights))
 
     def outcomes(keys: np.ndarray, times: np.ndarray):
-        total = sum(
-            cm.count_outcomes(shared.value, keys[at : at + 8192], times[at : at + 8192]) for at in range(0, len(keys), 8192)
-        )
+        own = cm.BitMixer(shared.value[0], tables.value, shared.value[1])
+        total = sum(cm.count_outcomes(own, keys[at : at + 8192], times[at : at + 8192]) for at in range(0, len(keys), 8192))
         some = np.flatnonzero(total)
         return some, total[some].astype(np.int64)
 
     came = _per_part(grams, outcomes, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toPandas()
-    table = np.zeros(256 * len(cm.KNOTS) * 2)
+    table = np.zeros(cm.GATES * len(cm.KNOTS) * 2)
     table[came["cell"].to_numpy(dtype=np.int64)] = came["n"]
     mixer.refined = cm.refinement(table)
     return mixer
 
 
-def _count_steps(keys: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    return _summed([cm.count_steps(keys[at : at + 2**17], times[at : at + 2**17]) for at in range(0, len(keys), 2**17)])
+def _count_steps(keys: np.ndarray, times: np.ndarray, bits: tuple[int, ...]) -> tuple[np.ndarray, np.ndarray]:
+    parts = range(0, len(keys), 2**17)
+    return _summed([cm.count_steps(keys[at : at + 2**17], times[at : at + 2**17], bits) for at in parts])
+
+
+def _packed_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add up the cells of each block of counters, and pack them."""
+    blocks: dict[int, np.ndarray] = {}
+    for batch in batches:
+        cells, n = np.asarray(batch.column(0)), np.asarray(batch.column(1))
+        number = cells // (2 * BLOCK)
+        for block in np.unique(number):
+            mine = number == block
+            found = np.bincount(cells[mine] - block * 2 * BLOCK, n[mine], 2 * BLOCK)
+            blocks[block] = blocks[block] + found if block in blocks else found
+    for block, counts in blocks.items():
+        packed = cm.pack_counts(counts[::2], counts[1::2]).tobytes()
+        yield pa.RecordBatch.from_arrays([pa.array([block]), pa.array([packed], pa.binary())], ["block", "counters"])
 
 
 def common_words(words: DataFrame) -> tuple[np.ndarray, np.ndarray, int]:
