@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from starmine.functions.columns import descending_key
 
 AMBIGUOUS = "_ambiguous"
+DIGESTS = 10**18
 
 
 def pick_version(
@@ -95,18 +96,26 @@ def first_rows(df: DataFrame, key: str, order: str, columns: Sequence[str], *, l
     """``key``, ``columns`` and ``_ambiguous`` of each key's row with the earliest (or latest) ``order``.
 
     The same pick as ``pick_version``, for reports that need few columns: whole rows are
-    compared by a 64-bit digest, so wide columns are read but neither shuffled nor sorted. Of
-    an ambiguous key the columns may come from any of the tied rows.
+    compared by a digest, so wide columns are read but neither shuffled nor sorted. Of an
+    ambiguous key the columns may come from any of the tied rows. ``order`` is a time, date or
+    whole number.
+
+    A row's place is one decimal: its order, then 18 digits of its digest, once rising and once
+    falling. The least places of a key add up to the same rest only where its winning rows are
+    equal, so one partial aggregate and one shuffle by key do for the pick and for its ties.
     """
     columns = [c for c in columns if c not in (key, order)]
-    versions = (
-        df.select(key, order, *columns, row_digest(*[c for c in df.columns if c not in (key, order)]).alias("_digest"))
-        .groupBy(key, order)
-        .agg(
-            (F.min("_digest") != F.max("_digest")).alias(AMBIGUOUS),
-            *[F.first(c).alias(c) for c in columns],
-        )
-    )
+    falling = descending_key(F.col(order), df.schema[order].dataType).cast("decimal(19,0)")
+    digest = F.pmod(row_digest(*[c for c in df.columns if c not in (key, order)]), F.lit(DIGESTS))
+    narrow = df.select(key, order, *columns, (falling if latest else -falling).alias("_order"), digest.alias("_digest"))
+
+    def least(rest: F.Column) -> F.Column:
+        return F.min(F.col("_order") * DIGESTS + rest)
+
     end, at_end = (F.max, F.max_by) if latest else (F.min, F.min_by)
-    picked = versions.groupBy(key).agg(end(order).alias(order), *[at_end(c, order).alias(c) for c in [*columns, AMBIGUOUS]])
-    return picked.select(key, order, *columns, AMBIGUOUS)
+    rest = F.pmod(least(F.col("_digest")) + least(DIGESTS - 1 - F.col("_digest")), F.lit(DIGESTS))
+    return narrow.groupBy(key).agg(
+        end(order).alias(order),
+        *[at_end(c, order).alias(c) for c in columns],
+        (rest != DIGESTS - 1).alias(AMBIGUOUS),
+    )

@@ -1,5 +1,6 @@
 """Operators on small rows built here, checked against brute-force computations."""
 
+import datetime as dt
 import math
 import os
 import random
@@ -240,6 +241,31 @@ def test_first_rows_picks_and_marks_ties(spark):
     assert got == {1: (5, 10, False), 2: (1, 20, True), 3: (2, None, False)}
 
 
+@pytest.mark.parametrize("latest", [False, True])
+@pytest.mark.parametrize("kind", ["timestamp", "timestamp_ntz", "date", "int"])
+def test_first_rows_pick_what_whole_rows_do_in_one_shuffle(spark, latest, kind):
+    from starmine.operators.versions import first_rows, pick_version
+
+    rng = random.Random(11)
+    start = dt.datetime(1969, 12, 30)
+    rows = [
+        (rng.choice([None, *range(150)]), start + dt.timedelta(days=rng.randrange(5)), rng.choice([None, 1, 2]), rng.choice("ab"))
+        for _ in range(900)
+    ]
+    df = spark.createDataFrame(rows, "k long, t timestamp, v int, note string").repartition(4)
+    at = F.datediff("t", F.lit("1970-01-01")).cast("int") if kind == "int" else F.col("t").cast(kind)
+    df = df.withColumn("t", at)
+    got = first_rows(df, "k", "t", ["v"], latest=latest)
+    want = pick_version(df, ["k"], ["t"], latest=latest)
+
+    def facts(picked):
+        return {r["k"]: (r["t"], r["_ambiguous"], None if r["_ambiguous"] else r["v"]) for r in picked.collect()}
+
+    assert facts(got) == facts(want)
+    plan = first_rows(df, "k", "t", ["v"], latest=latest)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1 and "SortAggregate" not in plan
+
+
 def test_rules_from_an_itemset_of_many_items(spark):
     from starmine.operators.association import association_rules
 
