@@ -7,13 +7,15 @@ Only nodes with one label or with equal vectors are leaves.
 
 Nodes of more than ``node_rows`` training rows are split by Spark, one level at a time: values
 are counted per node and feature, and running class counts over the sorted values give every
-candidate's gain. A smaller node is a group of its own, and one task grows all that is below
-it. Both ways choose the same splits. Rows to classify travel down with the training rows, so
+candidate's gain. A smaller node is a group of its own: one task splits it down to pieces of
+``piece_rows`` rows, which are dealt out to all tasks. All ways choose the same splits. Rows to classify travel down with the training rows, so
 no task and no broadcast holds the whole tree.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -23,11 +25,15 @@ from starmine.operators.ranking import running_sums
 from starmine.session import Materialiser
 
 TOLERANCE = 1e-12
-NODE_ROWS = 50_000
+# Vectors of eight values: 32 MB.
+NODE_ROWS = 2**19
+PIECE_ROWS = 2**12
+# Neighbouring candidates whose best split is bounded together.
+RUN = 64
 NODE_COLUMNS = ["path", "depth", "feature", "threshold", "n_rows", "n_0", "n_1", "entropy", "prediction"]
 GROWN = (
     "path string, depth int, feature int, threshold double, n_rows long, n_0 long, n_1 long, "
-    "entropy double, prediction int, row_id long"
+    "entropy double, prediction int, row_id long, x array<double>, y int, train boolean"
 )
 
 
@@ -48,49 +54,106 @@ def _between(low: float, high: float) -> float:
     return float(middle if middle < high else low)
 
 
-def _best_split(x: np.ndarray, y: np.ndarray) -> tuple[int, float] | None:
-    """Feature (from 0) and threshold of the best split, or None where all vectors are equal."""
-    n = len(y)
-    order = x.argsort(axis=0, kind="stable")
-    values = np.take_along_axis(x, order, axis=0)
-    cut = values[1:] > values[:-1]
-    if not cut.any():
+def _best_split(x: np.ndarray, y: np.ndarray, order: np.ndarray, weights: np.ndarray) -> tuple[int, float] | None:
+    """Feature (from 0) and threshold of a node's best split, or None where all its vectors are equal.
+
+    ``order`` holds, for each feature, the node's rows of ``x`` and ``y`` sorted by value, and
+    ``weights[k]`` is ``k * log2(k)``. Entropy after a split is concave in the ones and zeros on its
+    left, so a run of candidates is nowhere below the least of its four corners. Only runs
+    that may hold the best split are looked at row by row.
+    """
+    features, n = order.shape
+    labels = y[order]
+    starts = np.arange(0, n, RUN)
+    ones = np.zeros((features, len(starts) + 1), dtype=np.int64)
+    np.add.reduceat(labels, starts, axis=1, dtype=np.int64).cumsum(axis=1, out=ones[:, 1:])
+    zeros = np.append(starts, n) - ones
+    n_1 = int(ones[0, -1])
+
+    def after(one: np.ndarray, zero: np.ndarray) -> np.ndarray:
+        left = weights[one + zero] - weights[one] - weights[zero]
+        return (left + weights[n - one - zero] - weights[n_1 - one] - weights[n - n_1 - zero]) / n
+
+    bounds, more = np.zeros(features * len(starts)), features * len(starts)
+    if n > 64 * RUN:  # below, looking at all rows costs less than the bounds
+        corners = [after(one, zero) for one in (ones[:, :-1], ones[:, 1:]) for zero in (zeros[:, :-1], zeros[:, 1:])]
+        bounds, more = np.minimum.reduce(corners).ravel(), 8
+    runs = bounds.argsort()
+    least, found, done = np.inf, [], 0
+    while done < len(runs) and bounds[runs[done]] <= least + 2 * TOLERANCE:
+        f, run = (part[:, None] for part in np.divmod(runs[done:done + more], len(starts)))
+        done, more = done + more, min(4 * more, 8192)
+        last = starts[run] + np.arange(RUN)
+        inside = last < n - 1
+        last = np.minimum(last, n - 2)
+        one = ones[f, run] + labels[f, last].cumsum(axis=1)
+        cut = inside & (x[order[f, last + 1], f] > x[order[f, last], f])
+        one, last, f = one[cut], last[cut], np.broadcast_to(f, cut.shape)[cut]
+        value = after(one, last + 1 - one)
+        least = min(least, value.min(initial=np.inf))
+        found.append((f, last, value))
+    if least == np.inf:
         return None
-    left = np.arange(1, n)[:, None]
-    ones = y[order].cumsum(axis=0)[:-1]
-    after = (left * _entropies(ones, left) + (n - left) * _entropies(y.sum() - ones, n - left)) / n
-    after[~cut] = np.inf
-    feature, at = np.argwhere((after <= after.min() + TOLERANCE).T)[0]
-    return int(feature), _between(values[at, feature], values[at + 1, feature])
-
-
-def _grow(group: pd.DataFrame) -> pd.DataFrame:
-    """The subtree below one node, and the leaf label of the group's rows to classify."""
-    x = np.stack(group["x"].to_numpy())
-    y = group["y"].to_numpy(dtype=np.int64)
-    ids = group["row_id"].to_numpy()
-    train = group["train"].to_numpy(dtype=bool)
-    nodes, labels = [], []
-    open_nodes = [(group["path"].iloc[0], np.flatnonzero(train), np.flatnonzero(~train))]
-    while open_nodes:
-        path, own, asked = open_nodes.pop()
-        n, ones = len(own), int(y[own].sum())
-        split = _best_split(x[own], y[own]) if 0 < ones < n else None
-        label = int(2 * ones > n)
-        feature, threshold = (split[0] + 1, split[1]) if split else (None, None)
-        entropy = float(_entropies(np.array(ones), np.array(n)))
-        nodes.append((path, len(path), feature, threshold, n, n - ones, ones, entropy, label, None))
-        if split is None:
-            labels += [(None,) * 8 + (label, row) for row in ids[asked].tolist()]
-            continue
-        for turn, side in (("L", x[:, split[0]] <= threshold), ("R", x[:, split[0]] > threshold)):
-            open_nodes.append((path + turn, own[side[own]], asked[side[asked]]))
-    # A node's training rows are repeated for each chunk of rows to classify; one reports the nodes.
-    rows = labels + (nodes if group["chunk"].iloc[0] == 0 else [])
-    out = pd.DataFrame(rows, columns=[*NODE_COLUMNS, "row_id"], dtype=object)
-    return out.astype({c: "Int64" for c in ("depth", "feature", "n_rows", "n_0", "n_1", "prediction", "row_id")}).astype(
-        {"threshold": float, "entropy": float}
-    )
+    f, last, value = (np.concatenate(part) for part in zip(*found))
+    feature, at = min(zip(*(part[value <= least + TOLERANCE].tolist() for part in (f, last))))
+    return feature, _between(x[order[feature, at], feature], x[order[feature, at + 1], feature])
+
+
+def _grow(piece_rows: int):
+    """The subtree below one node, and the leaf label of the group's rows to classify.
+
+    Nodes of up to ``piece_rows`` training rows are not split: their rows are handed on under
+    their path, for other tasks to go on with.
+    """
+
+    def run(group: pd.DataFrame) -> pd.DataFrame:
+        x = np.stack(group["x"].to_numpy())
+        y = group["y"].to_numpy(dtype=np.int8)
+        ids = group["row_id"].to_numpy()
+        train = group["train"].to_numpy(dtype=bool)
+        # A node's training rows are repeated for each chunk of rows to classify; one reports the nodes.
+        reports = group["chunk"].iloc[0] == 0
+        own = np.flatnonzero(train).astype(np.int32)
+        counts = np.arange(len(own) + 1, dtype=float)
+        weights = counts * np.log2(np.maximum(counts, 1))
+        nodes, labels, pieces, left = [], [], [], np.zeros(len(x), dtype=bool)
+        open_nodes = [(group["path"].iloc[0], own[x[own].argsort(axis=0, kind="stable").T], np.flatnonzero(~train))]
+        while open_nodes:
+            path, order, asked = open_nodes.pop()
+            n, ones = order.shape[1], int(y[order[0]].sum())
+            if n <= piece_rows:
+                rows = np.concatenate([order[0], asked]) if reports else asked
+                pieces.append(group.iloc[rows][["row_id", "x", "y", "train"]].assign(path=path))
+                continue
+            split = _best_split(x, y, order, weights) if 0 < ones < n else None
+            label = int(2 * ones > n)
+            feature, threshold = (split[0] + 1, split[1]) if split else (None, None)
+            entropy = float(_entropies(np.array(ones), np.array(n)))
+            nodes.append((path, len(path), feature, threshold, n, n - ones, ones, entropy, label, None))
+            if split is None:
+                labels += [(None,) * 8 + (label, row) for row in ids[asked].tolist()]
+                continue
+            left[order[0]] = x[order[0], split[0]] <= threshold
+            left[asked] = x[asked, split[0]] <= threshold
+            for turn, side in (("L", left), ("R", ~left)):
+                open_nodes.append((path + turn, order[side[order]].reshape(len(order), -1), asked[side[asked]]))
+        rows = labels + (nodes if reports else [])
+        out = pd.concat([pd.DataFrame(rows, columns=[*NODE_COLUMNS, "row_id"], dtype=object).assign(x=None), *pieces])
+        out = out.reindex(columns=[*NODE_COLUMNS, "row_id", "x", "y", "train"])
+        whole = ("depth", "feature", "n_rows", "n_0", "n_1", "prediction", "row_id", "y")
+        return out.astype({c: "Int64" for c in whole} | {"threshold": float, "entropy": float, "train": "boolean"})
+
+    return run
+
+
+def _grow_below(parts: list[DataFrame], node_rows: int, piece_rows: int) -> DataFrame:
+    """Each path's rows as a group for ``_grow``; many rows to classify are dealt out in chunks."""
+    rest = reduce(DataFrame.unionByName, parts)
+    chunks = rest.groupBy("path").agg(F.greatest(F.lit(1), F.ceil(F.count_if(~F.col("train")) / node_rows)).alias("chunks"))
+    own_chunk = F.array(F.pmod(F.xxhash64("row_id"), "chunks"))
+    every_chunk = F.sequence(F.lit(0).cast("long"), F.col("chunks") - 1)
+    dealt = rest.join(chunks, "path").withColumn("chunk", F.explode(F.when(F.col("train"), every_chunk).otherwise(own_chunk)))
+    return dealt.drop("chunks").groupBy("path", "chunk").applyInPandas(_grow(piece_rows), GROWN)
 
 
 def _level_splits(rows: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -131,7 +194,8 @@ def _level_splits(rows: DataFrame, nodes: DataFrame) -> DataFrame:
 
 
 def grow_tree(
-    rows: DataFrame, id_col: str, vec_col: str, label_col: str, train: Column, node_rows: int = NODE_ROWS
+    rows: DataFrame, id_col: str, vec_col: str, label_col: str, train: Column, node_rows: int = NODE_ROWS,
+    piece_rows: int = PIECE_ROWS,
 ) -> tuple[DataFrame, DataFrame]:
     """Grow the tree on the rows where ``train`` holds and classify the others.
 
@@ -147,12 +211,14 @@ def grow_tree(
         )
     )
     columns = active.columns
-    nodes, labels, small = [], [], []
+    nodes, labels, medium, small = [], [], [], []
+    piece_rows = min(piece_rows, node_rows)
     while True:
         ones = F.count_if(F.col("train") & (F.col("y") == 1))
         sizes = save(active.groupBy("path").agg(F.count_if("train").alias("n_rows"), ones.alias("n_1")))
         large = sizes.filter(F.col("n_rows") > node_rows)
-        small.append(active.join(sizes.filter(F.col("n_rows").between(1, node_rows)), "path", "left_semi"))
+        for parts, least, most in ((small, 1, piece_rows), (medium, piece_rows + 1, node_rows)):
+            parts.append(active.join(sizes.filter(F.col("n_rows").between(least, most)), "path", "left_semi"))
         if large.isEmpty():
             break
         held = active.join(large, "path")
@@ -170,14 +236,9 @@ def grow_tree(
         labels.append(held.join(splits, "path", "left_anti").filter("NOT train").select("row_id", label.alias("predicted")))
         turn = F.when(F.get("x", F.col("feature") - 1) <= F.col("threshold"), "L").otherwise("R")
         active = save(active.join(splits, "path").withColumn("path", F.concat("path", turn)).select(*columns))
-    rest = small[0]
-    for part in small[1:]:
-        rest = rest.unionByName(part)
-    chunks = rest.groupBy("path").agg(F.greatest(F.lit(1), F.ceil(F.count_if(~F.col("train")) / node_rows)).alias("chunks"))
-    own_chunk = F.array(F.pmod(F.xxhash64("row_id"), "chunks"))
-    every_chunk = F.sequence(F.lit(0).cast("long"), F.col("chunks") - 1)
-    dealt = rest.join(chunks, "path").withColumn("chunk", F.explode(F.when(F.col("train"), every_chunk).otherwise(own_chunk)))
-    grown = save(dealt.drop("chunks").groupBy("path", "chunk").applyInPandas(_grow, GROWN))
+    begun = save(_grow_below(medium, node_rows, piece_rows))
+    small.append(begun.filter("train IS NOT NULL").select(*columns))
+    grown = begun.filter("train IS NULL").unionByName(save(_grow_below(small, node_rows, 0)))
     all_nodes = grown.filter("row_id IS NULL").select(*NODE_COLUMNS)
     predicted = grown.filter("row_id IS NOT NULL").select("row_id", F.col("prediction").alias("predicted"))
     for part in nodes:

@@ -3,10 +3,11 @@
 import math
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from starmine.operators.numeric_tree import grow_tree
+from starmine.operators.numeric_tree import _best_split, grow_tree
 
 
 def _entropy(labels):
@@ -44,14 +45,14 @@ def _classify(tree, x):
     return int(tree[path][3] > tree[path][2])
 
 
-@pytest.mark.parametrize("node_rows", [12, 1000])
-def test_tree_equals_plain_tree(spark, node_rows):
+@pytest.mark.parametrize(("node_rows", "piece_rows"), [(12, 12), (1000, 1000), (1000, 12), (40, 5)])
+def test_tree_equals_plain_tree(spark, node_rows, piece_rows):
     rng = random.Random(5)
     # Few distinct values: equal vectors with different labels, ties and splits without gain.
     rows = [(i, [float(rng.randrange(4)), rng.randrange(5) / 2, 1.0], rng.randrange(2), i % 5 > 0) for i in range(90)]
     rows += [(100 + i, [9.0, 9.0, 1.0], i % 2, True) for i in range(30)]
     df = spark.createDataFrame(rows, "id long, x array<double>, y int, train boolean")
-    nodes, predicted = grow_tree(df, "id", "x", "y", F.col("train"), node_rows=node_rows)
+    nodes, predicted = grow_tree(df, "id", "x", "y", F.col("train"), node_rows=node_rows, piece_rows=piece_rows)
     want = {}
     _plain([(x, y) for _, x, y, train in rows if train], "", want)
     got = {r["path"]: (r["feature"], r["threshold"], r["n_0"], r["n_1"]) for r in nodes.collect()}
@@ -65,3 +66,23 @@ def test_tree_of_no_rows_is_empty(spark):
     df = spark.createDataFrame([], "id long, x array<double>, y int")
     nodes, predicted = grow_tree(df, "id", "x", "y", F.lit(True))
     assert nodes.count() == 0 and predicted.count() == 0
+
+
+def test_long_runs_of_candidates_are_searched_like_single_ones():
+    # 6,000 rows are searched by bounds. Few distinct values give ties, many give long runs.
+    rng = np.random.default_rng(3)
+    x = np.column_stack([rng.integers(0, 5, 6000), rng.normal(size=6000), rng.integers(0, 900, 6000)]).astype(float)
+    y = (rng.random(6000) < np.where(x[:, 1] > 1, 0.7, 0.4)).astype(np.int8)
+    counts = np.arange(6001.0)
+    weights = counts * np.log2(np.maximum(counts, 1))
+    got = _best_split(x, y, x.argsort(axis=0, kind="stable").T, weights)
+    candidates = []
+    for f in range(3):
+        values = np.unique(x[:, f])
+        for t in (values[1:] + values[:-1]) / 2:
+            left = x[:, f] <= t
+            sides = [(side.sum(), y[side].mean()) for side in (left, ~left)]
+            after = sum(-n * (p * np.log2(p or 1) + (1 - p) * np.log2(1 - p or 1)) for n, p in sides) / 6000
+            candidates.append((after, f, t))
+    least = min(candidates)[0]
+    assert got == min(c[1:] for c in candidates if c[0] <= least + 1e-12)
