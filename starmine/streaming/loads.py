@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 
 from starmine.functions.columns import date_key
 from starmine.functions.schema import schema
-from starmine.operators.checks import reference_key_sets
+from starmine.operators.checks import reference_flags, reference_key_sets
 from starmine.operators.ranking import row_numbers
 from starmine.operators.versions import AMBIGUOUS, pick_version, row_digest
 from starmine.operators.warehouse import Warehouse
@@ -177,15 +177,20 @@ def stream_enrolments(spark: SparkSession, feed_path: str, src: C.CollegeSources
     """
     stream = spark.readStream.schema(src.grade_feed.schema).option("maxFilesPerTrigger", files_per_trigger).parquet(feed_path)
 
+    references = {"course_id": src.course_list.select("course_id"), "student_id": src.student_feed.select("student_id")}
+    keys = reference_key_sets(references)
+    keep = Materialiser(spark, "grade_stream")
+
     def merge(batch: DataFrame, epoch_id: int) -> None:
         parts = wh.touched_parts(batch, C.ENROLMENT_KEYS)
         held = wh.state("enrolment_state", ENROLMENT_STATE, parts)
         rows = held.drop("enrollment_id").unionByName(batch.select(*C.GRADE_COLUMNS))
-        picked = C.latest_grades(rows)
-        clean, quarantined = C.resolve_enrolments(src, picked)
-        wh.quarantine("fact_enrollment", quarantined, C.ENROLMENT_KEYS)
         ids = held.select(*C.ENROLMENT_KEYS, "enrollment_id")
-        with_ids = clean.join(ids, C.ENROLMENT_KEYS, "left")
+        flagged, reason = reference_flags(C.latest_grades(rows).join(ids, C.ENROLMENT_KEYS, "left"), references, keys)
+        # Written once: several writes and the numbering below read it.
+        picked = keep(flagged.select(*C.GRADE_COLUMNS, "enrollment_id", reason.alias("reason")))
+        wh.quarantine("fact_enrollment", picked.filter("reason != ''").drop("enrollment_id"), C.ENROLMENT_KEYS)
+        with_ids = picked.filter("reason = ''").drop("reason")
         top = wh.state("enrolment_state", ENROLMENT_STATE).agg(F.coalesce(F.max("enrollment_id"), F.lit(0)).alias("_top"))
         new = with_ids.filter(F.col("enrollment_id").isNull()).drop("enrollment_id")
         numbered = row_numbers(new, ["recorded_at", "student_id", "course_id", "term_date"], "_r")
